@@ -27,14 +27,15 @@ TEXT_FIELDS = (
 PAGE_COLUMNS = ("fetch_id", "run_id", "search_id", "page_no", "card_pos", "url", "fetched_at", "landed_at")
 
 
-def parse_chosen_details(detail_pages: DataFrame, key=DETAIL_LINK_KEY) -> DataFrame:
+def parse_chosen_details(detail_pages: DataFrame, key=DETAIL_LINK_KEY, derived: dict | None = None) -> DataFrame:
     """Parse every successful detail fetch, then keep the chosen fetch per link.
 
     Parsing happens where the pages are read, so raw HTML is never shuffled;
     only the parsed fields move when the latest fetch per link is chosen.
     Columns: the page columns, firsts (texts of the five single-element
     classes, NULL when absent), container_text, container_children and
-    members (feature item texts).
+    members (feature item texts). `derived` adds columns computed from the
+    page columns before the choice, for keys such as a landing date.
     """
     pages = ok_fetches(detail_pages).select(*PAGE_COLUMNS, "html")
     parsed = parse_detail_pages(
@@ -45,6 +46,8 @@ def parse_chosen_details(detail_pages: DataFrame, key=DETAIL_LINK_KEY) -> DataFr
         group_class=profile.FEATURES_CLASS,
         member_tag=profile.FEATURE_TAG,
     )
+    for name, column in (derived or {}).items():
+        parsed = parsed.withColumn(name, column)
     return choose_latest(parsed, key)
 
 
@@ -104,9 +107,10 @@ def optional_fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def extract_listings(parsed: DataFrame) -> DataFrame:
+def extract_listings(parsed: DataFrame, extra=()) -> DataFrame:
     """One raw listing per kept page: positions, texts as found, and the feature bag."""
     return kept_pages(parsed).select(
+        *extra,
         "fetch_id",
         "run_id",
         "search_id",

@@ -102,6 +102,6 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("run_id", T.LongType(), True),
         T.StructField("stage", T.StringType(), False),
         T.StructField("url", T.StringType(), True),
-        T.StructField("reasons", T.ArrayType(T.StringType(), False), False),
+        T.StructField("reasons", T.ArrayType(T.StringType(), True), True),
     ]
 )
