@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casafeed import profile
 from casafeed.functions.text import listing_id
-from casafeed.operators.features import feature_map
+from casafeed.operators.features import with_feature_map
 from casafeed.operators.html import parse_detail_pages
 from casafeed.session import spread
 from casafeed.sources.pages import DETAIL_LINK_KEY, choose_latest, ok_fetches
@@ -109,7 +109,7 @@ def optional_fields(parsed: DataFrame) -> DataFrame:
 
 def extract_listings(parsed: DataFrame, extra=()) -> DataFrame:
     """One raw listing per kept page: positions, texts as found, and the feature bag."""
-    return kept_pages(parsed).select(
+    return with_feature_map(kept_pages(parsed)).select(
         *extra,
         "fetch_id",
         "run_id",
@@ -125,5 +125,5 @@ def extract_listings(parsed: DataFrame, extra=()) -> DataFrame:
         _first(3).alias("listing_price"),
         F.get("container_children", 0).alias("address_detail"),
         F.get("container_children", 1).alias("address_zone"),
-        feature_map(F.col("members")).alias("features"),
+        "features",
     )

@@ -22,18 +22,32 @@ def split_feature(text: Column) -> Column:
     return F.struct(key.alias("key"), value.alias("value"))
 
 
-def feature_map(items: Column) -> Column:
-    """map<label, value> of an item array; the last occurrence of a label wins.
+def feature_entries(items: Column) -> Column:
+    """array<struct<key, value>> of an item array, in item order."""
+    return F.transform(items, split_feature)
+
+
+def last_wins(entries: Column) -> Column:
+    """map<label, value> of an entry array; the last occurrence of a label wins.
 
     Entries with a later entry of the same key are dropped before building the
-    map, so no duplicate key reaches map_from_entries.
+    map, so no duplicate key reaches map_from_entries. `entries` should be a
+    plain column: the check refers to it once per element.
     """
-    entries = F.transform(items, split_feature)
-    last = F.filter(
+    keep = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))), lambda x: x["key"] == e["key"]),
     )
-    return F.map_from_entries(last)
+    return F.map_from_entries(keep)
+
+
+def with_feature_map(df: DataFrame, items: str = "members", out: str = "features") -> DataFrame:
+    """df plus the feature bag of its item array.
+
+    The entries are computed in their own projection, which Spark keeps apart
+    because the bag refers to them per element, so each item is split once.
+    """
+    return df.withColumn("_entries", feature_entries(F.col(items))).withColumn(out, last_wins(F.col("_entries"))).drop("_entries")
 
 
 def split_items(items: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from casafeed.operators import links as L
 from casafeed.operators.dedupe import dedupe_first
 from casafeed.operators.known import known_ids
 from casafeed.schemas import CLEAN_COLUMNS, POSITION_COLUMNS
+from casafeed.session import materialize
 from casafeed.sources import pages as P
 from casafeed.sources.tables import Tables
 
@@ -39,6 +40,17 @@ class Crawl:
         self.mode = mode
         self.base = base
 
+    def pin(self) -> "Crawl":
+        """Parse the pages once into the shared checkpoint folder.
+
+        Jobs that read the parsed pages from several branches (appended rows,
+        counts, rejects) then read the checkpoint instead of parsing again.
+        Call before any later stage is used.
+        """
+        self.__dict__["items"] = materialize(self.items)
+        self.__dict__["parsed"] = materialize(self.parsed)
+        return self
+
     # index side ---------------------------------------------------------
     @cached_property
     def index_fetches(self) -> DataFrame:

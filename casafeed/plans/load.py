@@ -141,16 +141,17 @@ def load_listings_job(crawl: Crawl, history_path: str, rejects_path: str, counts
     per-run stage counts are written beside the table.
     """
     spark = crawl.t.spark
+    crawl.pin()
     history = read_history(spark, history_path)
     if seed_history is not None:
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
     appended = materialize(crawl.appended(history))
-    counts = materialize(stage_counts_from(crawl, appended))
-    rejects = materialize(quarantine_rejects(crawl))
     clean_only(appended).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
+    rejects = quarantine_rejects(crawl)
     sinks.write_rejects(rejects, rejects_path)
+    counts = stage_counts_from(crawl, appended)
     counts.write.mode("append").parquet(counts_path)
-    return LoadResult(appended, rejects, counts)
+    return LoadResult(appended, spark.read.parquet(rejects_path), spark.read.parquet(counts_path))
 
 
 def stage_counts_from(crawl: Crawl, appended: DataFrame) -> DataFrame:

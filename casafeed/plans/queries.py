@@ -113,7 +113,7 @@ def feature_pairs(spark, folder):
 
 
 def feature_bags(spark, folder):
-    return _crawl(spark, folder).raw.select("fetch_id", "features")
+    return FT.with_feature_map(_crawl(spark, folder).parsed).select("fetch_id", "features")
 
 
 def feature_columns(spark, folder):
@@ -349,11 +349,11 @@ def checked_append(spark, folder):
 
 
 def load_rejects(spark, folder):
-    return LD.quarantine_rejects(_crawl(spark, folder))
+    return LD.quarantine_rejects(_crawl(spark, folder).pin())
 
 
 def load_stage_counts(spark, folder):
-    c = _crawl(spark, folder)
+    c = _crawl(spark, folder).pin()
     return LD.stage_counts(c, c.t.listing_history)
 
 
