@@ -31,3 +31,11 @@ def run_date_text(ts: Column | str) -> Column:
 def run_time_text(ts: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss UTC', seconds truncated."""
     return F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH:mm:ss 'UTC'")
+
+
+# DuckDB SQL stating the run-time texts of every run (session time zone UTC).
+FORMAT_RUN_TIME_SQL = """
+SELECT run_id, strftime(started_at, '%Y-%m-%d') AS run_date_text,
+       strftime(started_at, '%Y-%m-%d %H:%M:%S') || ' UTC' AS run_time_text
+FROM crawl_runs
+"""

@@ -178,3 +178,82 @@ def digest_backfill(history: DataFrame, prefs: DataFrame) -> DataFrame:
     groups = history.select("process_dt").distinct()
     out = subscriber_digests(batch, groups, active, "process_dt")
     return out.select("process_dt", "pref_id", "total", "matched", "links")
+
+
+# DuckDB SQL stating what the history and digest jobs return, over views named
+# after the input tables; used to test the jobs above.
+_MATCH_SQL = "(dorms_qty >= 2 AND baths_qty >= 2 AND area_built >= 100)"
+_DIGEST_COLS_SQL = (
+    "listing_id, title_address, title_desc_short, listing_price, expenses_amt, area_built, dorms_qty, baths_qty, listing_url"
+)
+_LINK_SQL = (
+    "'<p><a href=''' || {u} || '''>' || {u} || '</a></p>'"
+).format(
+    u="replace(replace(replace(replace(replace(listing_url, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '\"', '&quot;'), '''', '&#x27;')"
+)
+
+KNOWN_IDS_SQL = "SELECT DISTINCT CAST(listing_id AS VARCHAR) AS listing_id FROM listing_history"
+
+LAST_LOAD_DATE_SQL = "SELECT max(process_dt) AS last_dt FROM listing_history"
+
+LATEST_BATCH_SQL = "SELECT * FROM listing_history WHERE process_dt = (SELECT max(process_dt) FROM listing_history)"
+
+DIGEST_COLUMNS_SQL = f"SELECT {_DIGEST_COLS_SQL} FROM listing_history"
+
+DISTINCT_DIGEST_ROWS_SQL = f"SELECT DISTINCT {_DIGEST_COLS_SQL} FROM listing_history"
+
+MATCH_PREFERENCES_SQL = (
+    "SELECT listing_id, listing_url, process_dt, dorms_qty, baths_qty, area_built FROM listing_history "
+    f"WHERE {_MATCH_SQL}"
+)
+
+DIGEST_COUNTS_SQL = f"""
+SELECT process_dt, count(*) AS total, count(*) FILTER (WHERE {_MATCH_SQL}) AS matched
+FROM (SELECT DISTINCT process_dt, {_DIGEST_COLS_SQL} FROM listing_history) d
+GROUP BY process_dt
+"""
+
+LINK_LIST_SQL = f"""
+SELECT process_dt,
+       coalesce(string_agg({_LINK_SQL}, chr(10) ORDER BY listing_url) FILTER (WHERE {_MATCH_SQL}), '') AS links
+FROM (SELECT DISTINCT process_dt, {_DIGEST_COLS_SQL} FROM listing_history) d
+GROUP BY process_dt
+"""
+
+LATEST_LISTINGS_SQL = f"""
+SELECT DISTINCT {_DIGEST_COLS_SQL} FROM listing_history
+WHERE process_dt = (SELECT max(process_dt) FROM listing_history)
+"""
+
+DIGEST_BACKFILL_SQL = f"""
+WITH d AS (SELECT DISTINCT process_dt, {_DIGEST_COLS_SQL} FROM listing_history),
+p AS (SELECT pref_id, min_baths, min_dorms, min_area_m2 FROM alert_prefs WHERE active),
+dates AS (SELECT DISTINCT process_dt FROM listing_history),
+totals AS (SELECT process_dt, count(*) AS total FROM d GROUP BY process_dt),
+hits AS (
+  SELECT d.process_dt, p.pref_id, count(*) AS matched,
+         string_agg({_LINK_SQL}, chr(10) ORDER BY listing_url) AS links
+  FROM d JOIN p
+    ON (p.min_baths IS NULL OR d.baths_qty >= p.min_baths)
+   AND (p.min_dorms IS NULL OR d.dorms_qty >= p.min_dorms)
+   AND (p.min_area_m2 IS NULL OR d.area_built >= p.min_area_m2)
+  GROUP BY d.process_dt, p.pref_id
+)
+SELECT dates.process_dt, p.pref_id, coalesce(totals.total, 0) AS total, coalesce(hits.matched, 0) AS matched,
+       coalesce(hits.links, '') AS links
+FROM dates CROSS JOIN p
+LEFT JOIN totals ON totals.process_dt = dates.process_dt
+LEFT JOIN hits ON hits.process_dt = dates.process_dt AND hits.pref_id = p.pref_id
+"""
+
+DAILY_DIGEST_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_DIGEST_COLS_SQL} FROM listing_history
+           WHERE process_dt = (SELECT max(process_dt) FROM listing_history)),
+p AS (SELECT pref_id, email, min_baths, min_dorms, min_area_m2 FROM alert_prefs WHERE active)
+SELECT p.pref_id, p.email, (SELECT count(*) FROM d) AS total,
+       (SELECT count(*) FROM d
+         WHERE (p.min_baths IS NULL OR d.baths_qty >= p.min_baths)
+           AND (p.min_dorms IS NULL OR d.dorms_qty >= p.min_dorms)
+           AND (p.min_area_m2 IS NULL OR d.area_built >= p.min_area_m2)) AS matched
+FROM p
+"""

@@ -118,3 +118,50 @@ def ok_pages(index_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
         .dropDuplicates(["fetch_id"])
     )
     return index.unionByName(detail)
+
+
+# DuckDB SQL stating what the page jobs return, over views named after the
+# input tables; used to test the jobs above.
+PAGE_URLS_SQL = f"""
+SELECT r.run_id, s.search_id, CAST(g.page_no AS INTEGER) AS page_no,
+       '{profile.BASE_URL}{profile.INDEX_PATH_PREFIX}' || CAST(s.search_id AS VARCHAR) || '{profile.INDEX_PATH_INFIX}' || CAST(g.page_no AS VARCHAR) AS url
+FROM crawl_runs r
+CROSS JOIN (SELECT DISTINCT search_id FROM index_pages) s
+CROSS JOIN LATERAL (SELECT unnest(generate_series(r.first_page, r.last_page)) AS page_no) g
+WHERE r.first_page <= r.last_page
+"""
+
+FETCH_PAGES_SQL = """
+WITH f AS (
+  SELECT *, coalesce(status = 200 AND html IS NOT NULL, false) AS ok,
+         count(*) OVER (PARTITION BY run_id, search_id, page_no) AS fetches,
+         row_number() OVER (PARTITION BY run_id, search_id, page_no
+                            ORDER BY coalesce(status = 200 AND html IS NOT NULL, false) DESC, fetched_at DESC, page_fetch_id) AS rn
+  FROM index_pages
+)
+SELECT run_id, search_id, page_no, page_fetch_id, url, status, html, error, ok, fetches FROM f WHERE rn = 1
+"""
+
+FETCH_DETAIL_PAGES_SQL = """
+WITH f AS (
+  SELECT DISTINCT fetch_id, run_id, search_id, page_no, card_pos, url, fetched_at, landed_at, status, html
+  FROM detail_pages WHERE status = 200 AND html IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, search_id, page_no, card_pos, url
+                               ORDER BY fetched_at DESC, fetch_id) AS rn
+  FROM f
+)
+SELECT fetch_id, run_id, search_id, page_no, card_pos, url, fetched_at, landed_at, status, html FROM r WHERE rn = 1
+"""
+
+OK_PAGES_SQL = """
+SELECT 'index' AS kind, page_fetch_id AS fetch_id, url, status, coalesce(status = 200 AND html IS NOT NULL, false) AS ok
+FROM index_pages
+UNION ALL
+SELECT DISTINCT 'detail' AS kind, fetch_id, url, status, coalesce(status = 200 AND html IS NOT NULL, false) AS ok
+FROM detail_pages
+"""
+
+LISTING_ID_FROM_URL_SQL = """
+SELECT url, string_split(url, '--')[-1] AS listing_id FROM (SELECT DISTINCT url FROM detail_pages)
+"""
