@@ -115,9 +115,14 @@ def subscriber_digests(batch: DataFrame, groups: DataFrame, prefs: DataFrame, by
     )
     totals = batch.groupBy(by).agg(F.count(F.lit(1)).alias("total"))
     grid = groups.select(by).distinct().crossJoin(F.broadcast(prefs)) if n_criteria <= MAX_BROADCAST_CRITERIA else groups.select(by).distinct().crossJoin(prefs)
-    on = [grid[by] == matched[by]] + [grid[c].eqNullSafe(matched[c]) for c in crit_cols]
-    out = grid.join(matched, on, "left").drop(matched[by], *[matched[c] for c in crit_cols])
-    out = out.join(totals, by, "left")
+    # Renamed apart: grid and matched share lineage, so their columns must not be told apart by origin.
+    matched = matched.select(
+        F.col(by).alias("_m_by"), *[F.col(c).alias(f"_m_{c}") for c in crit_cols], "matched", "links"
+    )
+    on = [F.col(by) == F.col("_m_by")] + [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in crit_cols]
+    out = grid.join(matched, on, "left").drop("_m_by", *[f"_m_{c}" for c in crit_cols])
+    totals = totals.select(F.col(by).alias("_t_by"), "total")
+    out = out.join(totals, F.col(by) == F.col("_t_by"), "left").drop("_t_by")
     return out.select(
         by,
         *[c for c in prefs.columns],
