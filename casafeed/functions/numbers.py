@@ -30,8 +30,13 @@ _DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _extract(c: Column, pattern: str, group: int) -> Column:
-    """Group of a match, NULL when the text is NULL or does not match."""
-    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
+    """Group of a match, NULL when the text is NULL or does not match.
+
+    Every group read here is non-empty whenever the pattern matches (an empty
+    optional unit means no unit), so an empty extract means no match and one
+    regex evaluation suffices.
+    """
+    return F.nullif(F.regexp_extract(c, pattern, group), F.lit(""))
 
 
 def parse_count(c: Column | str) -> Column:
@@ -71,7 +76,7 @@ def parse_area_corrected(text: Column | str) -> Column:
     t = _col(text)
     plain = local_decimal_text(_extract(t, AREA_PATTERN_CORRECTED, 1))
     value = plain.try_cast("decimal(18,2)")
-    unit = F.when(value.isNotNull(), F.nullif(_extract(t, AREA_PATTERN_CORRECTED, 2), F.lit("")))
+    unit = F.when(value.isNotNull(), _extract(t, AREA_PATTERN_CORRECTED, 2))
     return F.struct(value.alias("value"), unit.alias("unit"))
 
 

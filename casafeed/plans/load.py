@@ -191,10 +191,12 @@ def new_matches(raw: DataFrame, known: DataFrame, minimums=None, order=("seq",))
     from casafeed.operators.clean import area_columns, count_value, price_columns
     from casafeed.operators.digest import meets
 
+    from casafeed.session import spread
+
     minimums = profile.STANDARD_PREFERENCES if minimums is None else minimums
     informs, price, units = price_columns()
     built, _ = area_columns("area_built")
-    rows = raw.select(
+    rows = spread(raw).select(
         "listing_id", *profile.BUSINESS_KEY, *order,
         count_value("dorms_qty").alias("dorms_qty"),
         count_value("baths_qty").alias("baths_qty"),
