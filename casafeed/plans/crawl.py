@@ -35,10 +35,23 @@ def run_order() -> Column:
 class Crawl:
     """Stages of the load over one set of snapshot tables."""
 
-    def __init__(self, tables: Tables, mode: str = "reference", base: str = profile.BASE_URL):
+    def __init__(self, tables: Tables, mode: str = "reference", base: str = profile.BASE_URL, run_id=None):
         self.t = tables
         self.mode = mode
         self.base = base
+        self.run_id = run_id
+
+    def _pages(self, table: DataFrame) -> DataFrame:
+        """Snapshots of the crawl's run, filtered at the scan.
+
+        Parsing is opaque to the optimizer, so a filter on run_id is applied
+        here, before parsing, where it reaches the Parquet reader.
+        """
+        return table if self.run_id is None else table.where(F.col("run_id") == F.lit(self.run_id))
+
+    def for_run(self, run_id) -> "Crawl":
+        """The same crawl restricted to one run."""
+        return Crawl(self.t, self.mode, self.base, run_id)
 
     def pin(self) -> "Crawl":
         """Parse the pages once into the shared checkpoint folder.
@@ -54,11 +67,11 @@ class Crawl:
     # index side ---------------------------------------------------------
     @cached_property
     def index_fetches(self) -> DataFrame:
-        return P.fetch_pages(self.t.index_pages)
+        return P.fetch_pages(self._pages(self.t.index_pages))
 
     @cached_property
     def items(self) -> DataFrame:
-        return L.parsed_items(self.t.index_pages)
+        return L.parsed_items(self._pages(self.t.index_pages))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -68,7 +81,7 @@ class Crawl:
     @cached_property
     def parsed(self) -> DataFrame:
         """Chosen detail page per link, parsed."""
-        return D.parse_chosen_details(self.t.detail_pages)
+        return D.parse_chosen_details(self._pages(self.t.detail_pages))
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -35,8 +35,8 @@ def latest_run_with_pages(crawl: Crawl):
 
 
 def run_rows(crawl: Crawl, run_id) -> DataFrame:
-    """Deduplicated clean rows of one run, before the known-id check."""
-    return crawl.deduped.where(F.col("run_id") == F.lit(run_id))
+    """Deduplicated clean rows of one run, before the known-id check; only its pages are read."""
+    return crawl.for_run(run_id).deduped
 
 
 def load_run_rows(crawl: Crawl, history: DataFrame, run_id=None) -> DataFrame:
@@ -79,7 +79,7 @@ def quarantine_rejects(crawl: Crawl) -> DataFrame:
     link = crawl.items.where(F.col("link_state") != "ok").select(
         "run_id", F.lit("link").alias("stage"), F.lit(None).cast("string").alias("url"), F.array("link_state").alias("reasons")
     )
-    failed = P.failed_detail_links(crawl.t.detail_pages).select(
+    failed = P.failed_detail_links(crawl._pages(crawl.t.detail_pages)).select(
         "run_id", F.lit("detail").alias("stage"), "url", P.failure_reason(F.col("status"), F.col("error")).alias("reasons")
     )
     required = D.rejected_pages(crawl.parsed)
@@ -173,7 +173,7 @@ def load_run_job(crawl: Crawl, run_id, history_path: str, rejects_path: str,
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
     rows = sinks.stage(clean_only(load_run_rows(crawl, history, run_id)))
     rows.write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
-    rejects = quarantine_rejects(crawl).where(F.col("run_id") == F.lit(run_id))
+    rejects = quarantine_rejects(crawl.for_run(run_id))
     sinks.write_rejects(rejects, rejects_path)
     return rows
 
