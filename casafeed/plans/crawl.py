@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casafeed import profile
@@ -121,13 +121,17 @@ def replay(deduped: DataFrame, known: DataFrame | None, order: Column | None = N
     earlier run already holds, appends a row exactly when its id is not in
     the starting history and its run is the first run whose deduplicated rows
     carry that id. Every row of that id in that run is appended (one run can
-    hold an id under two prices). This is one shuffle by listing_id instead of
-    one job per run, and it equals the sequential replay because deduplication
-    is scoped to a run and never looks at history.
+    hold an id under two prices). It equals the sequential replay because
+    deduplication is scoped to a run and never looks at history.
+
+    The first run per id is a combinable minimum, reduced map-side, so an id
+    that fills a large share of the rows never lands whole in one task; rows
+    are then kept by a semi-join on (id, run).
     """
     order = run_order() if order is None else order
-    first = F.min(order).over(Window.partitionBy("listing_id"))
-    rows = deduped.withColumn("_first", first).where(order == F.col("_first")).drop("_first")
+    keyed = deduped.withColumn("_order", order)
+    firsts = keyed.groupBy("listing_id").agg(F.min("_order").alias("_order"))
+    rows = keyed.join(firsts, ["listing_id", "_order"], "left_semi").drop("_order")
     if known is not None:
         rows = rows.join(known, "listing_id", "left_anti")
     return rows
