@@ -65,9 +65,14 @@ def fetch_pages(index_pages: DataFrame) -> DataFrame:
     )
 
 
+def ok_filter() -> Column:
+    """is_ok as a filter: without the coalesce, so it reaches the Parquet reader."""
+    return (F.col("status") == 200) & F.col("html").isNotNull()
+
+
 def ok_fetches(detail_pages: DataFrame) -> DataFrame:
     """Detail fetches that can be parsed."""
-    return detail_pages.where(is_ok())
+    return detail_pages.where(ok_filter())
 
 
 def choose_latest(df: DataFrame, key=DETAIL_LINK_KEY) -> DataFrame:

@@ -49,3 +49,8 @@ def test_python_runs_only_in_the_parse_pass(spark, sf01):
 def test_dedupe_cuts_groups_before_the_shuffle(spark, sf01):
     text = formatted(Crawl(Tables(spark, sf01)).deduped)
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_status_filter_reaches_the_scan(spark, sf01):
+    text = formatted(Crawl(Tables(spark, sf01)).raw)
+    assert "EqualTo(status,200)" in text and "IsNotNull(html)" in text
