@@ -1,7 +1,7 @@
 """Parsers for the locale-formatted numbers of listing pages.
 
 Dots group thousands and a comma marks decimals. Each parser comes in the
-loader's historical form ("reference" mode, which keeps its known quirks so
+loader's historical form ("historical" mode, which keeps its known quirks so
 new rows agree with stored ones) and a corrected form. None raises on bad
 text: anything unparseable becomes NULL.
 """

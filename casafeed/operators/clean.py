@@ -1,6 +1,6 @@
 """Raw listing records to typed clean listings.
 
-mode="reference" reproduces the historical loader's values, quirks included,
+mode="historical" reproduces the historical loader's values, quirks included,
 so new rows agree with rows already in history. mode="corrected" reads every
 thousands group, keeps decimals, maps currencies by token, reads 'No' flags
 as false, gives bare count labels NULL and lists its findings in `issues`.
@@ -18,7 +18,7 @@ from casafeed.functions.time import utc_date, whole_seconds
 from casafeed.operators.features import amenity_flag, is_bare, label_value
 from casafeed.schemas import CLEAN_COLUMNS
 
-MODES = ("reference", "corrected")
+MODES = ("historical", "corrected")
 LABEL = dict(profile.FEATURE_LABELS)
 
 
@@ -91,7 +91,7 @@ def _issues() -> Column:
     return F.array_compact(F.array(*notes))
 
 
-def clean_listings(raw: DataFrame, runs: DataFrame, mode: str = "reference", keep=("fetch_id",)) -> DataFrame:
+def clean_listings(raw: DataFrame, runs: DataFrame, mode: str = "historical", keep=("fetch_id",)) -> DataFrame:
     """The 37 clean columns of every raw listing, stamped with its run, plus `keep`.
 
     runs is the crawl_runs table (run_id, started_at); it has one row per run

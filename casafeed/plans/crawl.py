@@ -35,7 +35,7 @@ def run_order() -> Column:
 class Crawl:
     """Stages of the load over one set of snapshot tables."""
 
-    def __init__(self, tables: Tables, mode: str = "reference", base: str = profile.BASE_URL, run_id=None):
+    def __init__(self, tables: Tables, mode: str = "historical", base: str = profile.BASE_URL, run_id=None):
         self.t = tables
         self.mode = mode
         self.base = base

@@ -64,8 +64,7 @@ def stage_counts(crawl: Crawl, history: DataFrame | None) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     counts = rows.groupBy("run_id", "stage").agg(F.count(F.lit(1)).alias("row_count"))
-    stages = crawl.t.spark.createDataFrame([(s,) for s in STAGES], "stage string")
-    grid = crawl.t.crawl_runs.select("run_id").crossJoin(F.broadcast(stages))
+    grid = crawl.t.crawl_runs.select("run_id", F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage"))
     return grid.join(counts, ["run_id", "stage"], "left").select(
         "run_id", "stage", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
     )

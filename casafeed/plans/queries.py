@@ -31,7 +31,7 @@ from casafeed.sources import sinks
 from casafeed.sources.tables import Tables, table_path
 
 
-def _crawl(spark: SparkSession, folder: str, mode: str = "reference") -> Crawl:
+def _crawl(spark: SparkSession, folder: str, mode: str = "historical") -> Crawl:
     return Crawl(Tables(spark, folder), mode)
 
 

@@ -31,7 +31,7 @@ def one(spark, expr, value, schema="s string"):
         (None, None, None),
     ],
 )
-def test_area_reference(spark, text, value, unit):
+def test_area_historical(spark, text, value, unit):
     r = one(spark, N.parse_area(F.col("s")), text)
     assert (r["value"], r["unit"]) == (value, unit)
 
@@ -69,7 +69,7 @@ def test_area_corrected(spark, text, value, unit):
         ("Consultar", None, None),
     ],
 )
-def test_money_reference(spark, text, amount, units):
+def test_money_historical(spark, text, amount, units):
     parsed = N.parse_money(F.col("s"))
     r = spark.createDataFrame([(text,)], "s string").select(
         parsed["amount"].alias("a"), N.normalize_currency(parsed["prefix"]).alias("u")
