@@ -19,6 +19,8 @@ CRITERIA = (("baths_qty", "min_baths"), ("dorms_qty", "min_dorms"), ("area_built
 
 # Largest number of distinct preference combinations that is broadcast.
 MAX_BROADCAST_CRITERIA = 100_000
+# Largest number of report groups (load dates) that is broadcast.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def last_load_date(history: DataFrame) -> DataFrame:
@@ -114,7 +116,12 @@ def subscriber_digests(batch: DataFrame, groups: DataFrame, prefs: DataFrame, by
         F.count(F.lit(1)).alias("matched"), joined_links(F.collect_list(F.struct("listing_url"))).alias("links")
     )
     totals = batch.groupBy(by).agg(F.count(F.lit(1)).alias("total"))
-    grid = groups.select(by).distinct().crossJoin(F.broadcast(prefs)) if n_criteria <= MAX_BROADCAST_CRITERIA else groups.select(by).distinct().crossJoin(prefs)
+    # One output row per group and subscriber. Groups are load dates, bounded
+    # by the days of history, so they are the broadcast side once counted;
+    # subscribers stream past them.
+    days = groups.select(by).distinct()
+    n_days = days.count()
+    grid = prefs.crossJoin(F.broadcast(days) if n_days <= MAX_BROADCAST_GROUPS else days)
     # Renamed apart: grid and matched share lineage, so their columns must not be told apart by origin.
     matched = matched.select(
         F.col(by).alias("_m_by"), *[F.col(c).alias(f"_m_{c}") for c in crit_cols], "matched", "links"
