@@ -9,7 +9,7 @@ from casafeed import profile
 from casafeed.functions.text import absolute_url
 from casafeed.operators.html import parse_index_pages
 from casafeed.session import spread
-from casafeed.sources.pages import fetch_pages
+from casafeed.sources.pages import ok_filter
 
 ITEM_KEY = ("run_id", "search_id", "page_no")
 
@@ -23,10 +23,16 @@ def parsed_items(
 
     Columns: run_id, search_id, page_no, pos (0-based, document order), text,
     link_state ('ok', 'no_card', 'no_href') and href.
+
+    A page's chosen fetch, when it has a successful one, is its latest
+    successful fetch; so successful fetches are parsed where they are read
+    and only their parsed items move when the latest one is chosen.
     """
-    chosen = fetch_pages(index_pages).where("ok").select(*ITEM_KEY, "html")
-    parsed = parse_index_pages(spread(chosen), item_class, link_class)
-    return parsed.select(*ITEM_KEY, F.posexplode("items").alias("pos", "item")).select(
+    ok = index_pages.where(ok_filter()).select(*ITEM_KEY, "page_fetch_id", "fetched_at", "html")
+    parsed = parse_index_pages(spread(ok), item_class, link_class)
+    w = Window.partitionBy(*ITEM_KEY).orderBy(F.col("fetched_at").desc(), F.col("page_fetch_id").asc())
+    chosen = parsed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return chosen.select(*ITEM_KEY, F.posexplode("items").alias("pos", "item")).select(
         *ITEM_KEY,
         F.col("pos").cast("int").alias("pos"),
         F.col("item.text").alias("text"),
