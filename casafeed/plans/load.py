@@ -145,7 +145,7 @@ def load_listings_job(crawl: Crawl, history_path: str, rejects_path: str, counts
     if seed_history is not None:
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
     appended = materialize(crawl.appended(history))
-    clean_only(appended).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
+    sinks.for_write(clean_only(appended)).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
     rejects = quarantine_rejects(crawl)
     sinks.write_rejects(rejects, rejects_path)
     counts = stage_counts_from(crawl, appended)
@@ -171,7 +171,7 @@ def load_run_job(crawl: Crawl, run_id, history_path: str, rejects_path: str,
     if seed_history is not None:
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
     rows = sinks.stage(clean_only(load_run_rows(crawl, history, run_id)))
-    rows.write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
+    sinks.for_write(rows).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
     rejects = quarantine_rejects(crawl.for_run(run_id))
     sinks.write_rejects(rejects, rejects_path)
     return rows

@@ -17,6 +17,15 @@ from casafeed.session import materialize
 PARTITION_COLUMN = "process_dt"
 
 
+def for_write(rows: DataFrame, partition: str = PARTITION_COLUMN) -> DataFrame:
+    """Rows laid out for a partitioned write: few, evenly sized files per date.
+
+    The rebalance hint shuffles by the partition column and lets AQE merge
+    small partitions and split a large date over several tasks.
+    """
+    return rows.hint("rebalance", partition)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder and read them from there."""
     return materialize(rows)
@@ -28,7 +37,7 @@ def append_rows(rows: DataFrame, path: str, partition: str = PARTITION_COLUMN) -
     Returns the staged rows, which stay valid after the write.
     """
     staged = stage(rows)
-    staged.write.mode("append").partitionBy(partition).parquet(path)
+    for_write(staged, partition).write.mode("append").partitionBy(partition).parquet(path)
     return staged
 
 
@@ -65,7 +74,7 @@ def append_with_rejects(rows: DataFrame, path: str, rejects_path: str, limits=No
     """
     checked = stage(split_loadable(rows, limits))
     data_cols = [c for c in rows.columns]
-    checked.where("loaded").select(*data_cols).write.mode("append").partitionBy(partition).parquet(path)
+    for_write(checked.where("loaded").select(*data_cols), partition).write.mode("append").partitionBy(partition).parquet(path)
     checked.where(~F.col("loaded")).write.mode("append").parquet(rejects_path)
     return checked.select("listing_id", "loaded", "reasons")
 
