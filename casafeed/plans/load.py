@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casafeed.operators import detail as D
 from casafeed.operators.dedupe import dedupe_first
-from casafeed.operators.known import known_ids
+from casafeed.operators.known import known_among, known_ids
 from casafeed.plans.crawl import Crawl, clean_only, run_order
 from casafeed.schemas import CLEAN_SCHEMA
 from casafeed.session import materialize
@@ -170,7 +170,8 @@ def load_run_job(crawl: Crawl, run_id, history_path: str, rejects_path: str,
     history = read_history(spark, history_path)
     if seed_history is not None:
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
-    rows = sinks.stage(clean_only(load_run_rows(crawl, history, run_id)))
+    candidates = sinks.stage(run_rows(crawl, run_id))
+    rows = sinks.stage(clean_only(candidates.join(known_among(history, candidates), "listing_id", "left_anti")))
     sinks.for_write(rows).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
     rejects = quarantine_rejects(crawl.for_run(run_id))
     sinks.write_rejects(rejects, rejects_path)

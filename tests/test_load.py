@@ -151,3 +151,13 @@ def test_reposts_point_to_another_id(spark, sf01):
     crawl = Crawl(t)
     rows = LD.cross_run_reposts(crawl.appended(t.listing_history), t.listing_history).collect()
     assert rows and all(r["new_id"] != r["old_id"] for r in rows)
+
+
+def test_known_among_equals_all_known_ids(spark, sf01):
+    from casafeed.operators.known import known_among
+
+    t = Tables(spark, sf01)
+    rows = Crawl(t).deduped
+    small = {r["listing_id"] for r in rows.join(known_among(t.listing_history, rows), "listing_id", "left_anti").collect()}
+    large = {r["listing_id"] for r in rows.join(known_among(t.listing_history, rows, max_ids=0), "listing_id", "left_anti").collect()}
+    assert small == large and small
