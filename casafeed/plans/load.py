@@ -14,12 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casafeed import profile
 from casafeed.operators import detail as D
+from casafeed.operators.clean import area_columns, count_value, price_columns
 from casafeed.operators.dedupe import dedupe_first
+from casafeed.operators.digest import meets
 from casafeed.operators.known import known_among, known_ids
 from casafeed.plans.crawl import Crawl, clean_only, run_order
 from casafeed.schemas import CLEAN_SCHEMA
-from casafeed.session import materialize
+from casafeed.session import materialize, spread
 from casafeed.sources import pages as P
 from casafeed.sources import sinks
 from casafeed.sources.history import read_history
@@ -187,12 +190,6 @@ def new_matches(raw: DataFrame, known: DataFrame, minimums=None, order=("seq",))
     parsed, the first listing per business key is kept, known ids are
     dropped, then the minimums are applied.
     """
-    from casafeed import profile
-    from casafeed.operators.clean import area_columns, count_value, price_columns
-    from casafeed.operators.digest import meets
-
-    from casafeed.session import spread
-
     minimums = profile.STANDARD_PREFERENCES if minimums is None else minimums
     informs, price, units = price_columns()
     built, _ = area_columns("area_built")

@@ -73,8 +73,7 @@ def append_with_rejects(rows: DataFrame, path: str, rejects_path: str, limits=No
     listing_id, loaded, reasons for every input row.
     """
     checked = stage(split_loadable(rows, limits))
-    data_cols = [c for c in rows.columns]
-    for_write(checked.where("loaded").select(*data_cols), partition).write.mode("append").partitionBy(partition).parquet(path)
+    for_write(checked.where("loaded").select(*rows.columns), partition).write.mode("append").partitionBy(partition).parquet(path)
     checked.where(~F.col("loaded")).write.mode("append").parquet(rejects_path)
     return checked.select("listing_id", "loaded", "reasons")
 
