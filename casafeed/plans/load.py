@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casafeed import profile
@@ -206,3 +206,27 @@ def new_matches(raw: DataFrame, known: DataFrame, minimums=None, order=("seq",))
     return fresh.where(meets(minimums)).select(
         "listing_id", "dorms_qty", "baths_qty", "area_built", "price_amt", "price_amt_units"
     )
+
+
+def listing_price_history(crawl: Crawl) -> DataFrame:
+    """Every listing's displayed price per run, with the price of its previous run.
+
+    The price of a run is that of the run's first page of the listing in crawl
+    order (a combinable minimum, so a hot listing reduces map-side). Runs follow
+    their start times; changed is true when a previous run showed another
+    price (NULL and text differ). The window sees one row per listing and run.
+    """
+    per_run = crawl.clean.groupBy("listing_id", "run_id").agg(
+        F.min(F.struct("started_at", "search_id", "page_no", "card_pos", "fetch_id", "listing_price", "process_dt")).alias("_f")
+    )
+    w = Window.partitionBy("listing_id").orderBy(F.col("_f.started_at"), F.col("run_id"))
+    prev = F.lag(F.col("_f.listing_price")).over(w)
+    first = F.row_number().over(w) == 1
+    return per_run.select(
+        "listing_id",
+        "run_id",
+        F.col("_f.process_dt").alias("process_dt"),
+        F.col("_f.listing_price").alias("listing_price"),
+        F.when(~first, prev).alias("previous_price"),
+        (~first & ~prev.eqNullSafe(F.col("_f.listing_price"))).alias("changed"),
+    )

@@ -367,6 +367,11 @@ def price_changes(spark, folder):
     return LD.ignored_price_changes(c, c.t.listing_history)
 
 
+def price_history(spark, folder):
+    """Displayed price of every listing per run, with the previous run's price."""
+    return LD.listing_price_history(_crawl(spark, folder))
+
+
 def new_matching_listings(spark, folder):
     """The flagship question on the latest run: new listings meeting the standard preferences."""
     c = _crawl(spark, folder)

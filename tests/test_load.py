@@ -161,3 +161,27 @@ def test_known_among_equals_all_known_ids(spark, sf01):
     small = {r["listing_id"] for r in rows.join(known_among(t.listing_history, rows), "listing_id", "left_anti").collect()}
     large = {r["listing_id"] for r in rows.join(known_among(t.listing_history, rows, max_ids=0), "listing_id", "left_anti").collect()}
     assert small == large and small
+
+
+def test_price_history_against_a_loop(spark, sf01):
+    t = Tables(spark, sf01)
+    crawl = Crawl(t)
+    got = sorted((r["listing_id"], r["run_id"], r["listing_price"], r["previous_price"], r["changed"])
+                 for r in LD.listing_price_history(crawl).collect())
+    rows = crawl.clean.select("listing_id", "run_id", "started_at", "search_id", "page_no", "card_pos", "fetch_id",
+                              "listing_price").collect()
+    first = {}
+    for r in sorted(rows, key=lambda r: (r["started_at"], r["run_id"], r["search_id"], r["page_no"], r["card_pos"], r["fetch_id"])):
+        first.setdefault((r["listing_id"], r["run_id"]), r)
+    want = []
+    by_id = {}
+    for (lid, run), r in first.items():
+        by_id.setdefault(lid, []).append(r)
+    for lid, runs in by_id.items():
+        runs.sort(key=lambda r: (r["started_at"], r["run_id"]))
+        prev = None
+        for i, r in enumerate(runs):
+            p = prev if i else None
+            want.append((lid, r["run_id"], r["listing_price"], p, bool(i) and p != r["listing_price"]))
+            prev = r["listing_price"]
+    assert got == sorted(want)
