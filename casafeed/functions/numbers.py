@@ -63,37 +63,64 @@ def area_number_text(text: Column | str) -> Column:
     return _extract(_col(text), AREA_PATTERN, 1)
 
 
+def area_groups(text: Column | str, corrected: bool = False) -> tuple[Column, Column]:
+    """(number run, unit) of an area text, each '' when the text does not match."""
+    pattern = AREA_PATTERN_CORRECTED if corrected else AREA_PATTERN
+    t = _col(text)
+    return F.regexp_extract(t, pattern, 1), F.regexp_extract(t, pattern, 2)
+
+
+def area_from_groups(number: Column, unit: Column, corrected: bool = False) -> Column:
+    """struct<value, unit> from the groups of area_groups.
+
+    Reading the groups from columns computed once keeps each regex to a
+    single evaluation: conditionals would otherwise evaluate it again.
+    """
+    number = F.nullif(number, F.lit(""))
+    if corrected:
+        value = local_decimal_text(number).try_cast("decimal(18,2)")
+    else:
+        value = parse_local_number(number)
+    return F.struct(value.alias("value"), F.when(value.isNotNull(), F.nullif(unit, F.lit(""))).alias("unit"))
+
+
 def parse_area(text: Column | str) -> Column:
     """struct<value long, unit string>; both NULL on no match or an invalid number."""
-    t = _col(text)
-    value = parse_local_number(_extract(t, AREA_PATTERN, 1))
-    unit = F.when(value.isNotNull(), _extract(t, AREA_PATTERN, 2))
-    return F.struct(value.alias("value"), unit.alias("unit"))
+    return area_from_groups(*area_groups(text))
 
 
 def parse_area_corrected(text: Column | str) -> Column:
     """struct<value decimal(18,2), unit string>; the unit is NULL when absent."""
+    return area_from_groups(*area_groups(text, corrected=True), corrected=True)
+
+
+def money_groups(text: Column | str, corrected: bool = False) -> tuple[Column, Column]:
+    """(prefix, number) of a money text, each '' when the text does not match."""
+    pattern = MONEY_PATTERN_CORRECTED if corrected else MONEY_PATTERN
     t = _col(text)
-    plain = local_decimal_text(_extract(t, AREA_PATTERN_CORRECTED, 1))
-    value = plain.try_cast("decimal(18,2)")
-    unit = F.when(value.isNotNull(), _extract(t, AREA_PATTERN_CORRECTED, 2))
-    return F.struct(value.alias("value"), unit.alias("unit"))
+    return F.regexp_extract(t, pattern, 1), F.regexp_extract(t, pattern, 2)
+
+
+def money_from_groups(prefix: Column, number: Column, corrected: bool = False) -> Column:
+    """struct<amount, prefix> from the groups of money_groups."""
+    prefix = F.nullif(prefix, F.lit(""))
+    number = F.nullif(number, F.lit(""))
+    if corrected:
+        plain = F.when(F.size(F.split(number, ",")) <= 2, F.translate(number, ",.", "."))
+        amount = F.when(plain.rlike(_DECIMAL), plain).try_cast("decimal(18,2)")
+    else:
+        amount = F.translate(number, ",.", "").try_cast("long")
+    return F.struct(amount.alias("amount"), prefix.alias("prefix"))
 
 
 def parse_money(text: Column | str) -> Column:
     """struct<amount long, prefix string>: the one separator is removed, not read."""
-    t = _col(text)
-    digits = F.translate(_extract(t, MONEY_PATTERN, 2), ",.", "")
-    return F.struct(digits.try_cast("long").alias("amount"), _extract(t, MONEY_PATTERN, 1).alias("prefix"))
+    return money_from_groups(*money_groups(text))
 
 
 def parse_money_corrected(text: Column | str) -> Column:
     """struct<amount decimal(18,2), prefix string>: dots group thousands, one comma decimals."""
-    t = _col(text)
-    number = _extract(t, MONEY_PATTERN_CORRECTED, 2)
-    plain = F.when(F.size(F.split(number, ",")) <= 2, F.translate(number, ",.", "."))
-    value = F.when(plain.rlike(_DECIMAL), plain).try_cast("decimal(18,2)")
-    return F.struct(value.alias("amount"), _extract(t, MONEY_PATTERN_CORRECTED, 1).alias("prefix"))
+    return money_from_groups(*money_groups(text, corrected=True), corrected=True)
 
 
 def normalize_currency(prefix: Column | str) -> Column:

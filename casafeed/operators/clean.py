@@ -34,31 +34,37 @@ def count_value(column: str, corrected: bool = False) -> Column:
     return F.when(is_bare(_f(), label), bare).otherwise(parsed)
 
 
-def money_fields(text: Column, corrected: bool = False, hidden: Column | None = None) -> tuple[Column, Column, Column]:
-    """(disclosed flag, amount, units) of a money feature value.
+def money_fields(parsed: Column, corrected: bool = False, hidden: Column | None = None) -> tuple[Column, Column, Column]:
+    """(disclosed flag, amount, units) of a parsed money value (struct<amount, prefix>).
 
     hidden, when given, is a condition under which the amount is withheld even
     if it parses (a displayed price that asks the reader to enquire).
     """
-    if corrected:
-        parsed = N.parse_money_corrected(text)
-        units = N.normalize_currency_corrected(parsed["prefix"])
-    else:
-        parsed = N.parse_money(text)
-        units = N.normalize_currency(parsed["prefix"])
+    norm = N.normalize_currency_corrected if corrected else N.normalize_currency
     shown = parsed["amount"].isNotNull()
     if hidden is not None:
         shown = shown & ~F.coalesce(hidden, F.lit(False))
-    return shown, F.when(shown, parsed["amount"]), F.when(shown, units)
+    return shown, F.when(shown, parsed["amount"]), F.when(shown, norm(parsed["prefix"]))
+
+
+def _parse_money(text: Column, corrected: bool) -> Column:
+    return N.parse_money_corrected(text) if corrected else N.parse_money(text)
+
 
+def _hidden() -> Column:
+    return F.col("listing_price") == F.lit(profile.HIDDEN_PRICE_TEXT)
 
-def price_columns(corrected: bool = False) -> tuple[Column, Column, Column]:
-    hidden = F.col("listing_price") == F.lit(profile.HIDDEN_PRICE_TEXT)
-    return money_fields(label_value(_f(), LABEL["price_amt"]), corrected, hidden)
 
+def price_columns(corrected: bool = False, parsed: Column | None = None) -> tuple[Column, Column, Column]:
+    if parsed is None:
+        parsed = _parse_money(label_value(_f(), LABEL["price_amt"]), corrected)
+    return money_fields(parsed, corrected, _hidden())
 
-def expense_columns(corrected: bool = False) -> tuple[Column, Column, Column]:
-    return money_fields(label_value(_f(), LABEL["expenses_amt"]), corrected)
+
+def expense_columns(corrected: bool = False, parsed: Column | None = None) -> tuple[Column, Column, Column]:
+    if parsed is None:
+        parsed = _parse_money(label_value(_f(), LABEL["expenses_amt"]), corrected)
+    return money_fields(parsed, corrected)
 
 
 def area_columns(column: str, corrected: bool = False) -> tuple[Column, Column]:
@@ -67,13 +73,37 @@ def area_columns(column: str, corrected: bool = False) -> tuple[Column, Column]:
     return parsed["value"], parsed["unit"]
 
 
+def with_groups(df: DataFrame, corrected: bool = False) -> DataFrame:
+    """df plus the regex groups of its area and money texts, one column each.
+
+    Later expressions read these columns, so each pattern runs once per text.
+    """
+    cols = []
+    for c in ("area_built", "area_not_built"):
+        number, unit = N.area_groups(label_value(_f(), LABEL[c]), corrected)
+        cols += [number.alias(f"_gn_{c}"), unit.alias(f"_gu_{c}")]
+    for c in ("price_amt", "expenses_amt"):
+        prefix, number = N.money_groups(label_value(_f(), LABEL[c]), corrected)
+        cols += [prefix.alias(f"_gp_{c}"), number.alias(f"_gn_{c}")]
+    return df.select("*", *cols)
+
+
+def _grouped_area(column: str, corrected: bool) -> tuple[Column, Column]:
+    parsed = N.area_from_groups(F.col(f"_gn_{column}"), F.col(f"_gu_{column}"), corrected)
+    return parsed["value"], parsed["unit"]
+
+
+def _grouped_money(column: str, corrected: bool) -> Column:
+    return N.money_from_groups(F.col(f"_gp_{column}"), F.col(f"_gn_{column}"), corrected)
+
+
 def stamp_columns(started_at: Column) -> tuple[Column, Column]:
     """(process_dt, process_dttm) of a run: its UTC date and its start in whole seconds."""
     return utc_date(started_at), whole_seconds(started_at)
 
 
 def _issues() -> Column:
-    """What corrected mode found odd in a row, as readable notes."""
+    """What corrected mode found odd in a row, as readable notes (reads the with_groups columns)."""
     notes = []
     for col in profile.COUNT_COLUMNS:
         label = LABEL[col]
@@ -82,12 +112,12 @@ def _issues() -> Column:
         notes.append(F.when(value.isNotNull() & N.parse_count(value).isNull(), F.concat(F.lit(f"{col}: not a whole number: "), value)))
     for col in ("area_built", "area_not_built"):
         value = label_value(_f(), LABEL[col])
-        notes.append(F.when(value.isNotNull() & N.parse_area_corrected(value)["value"].isNull(), F.concat(F.lit(f"{col}: unreadable area: "), value)))
-    for col, parser in (("price_amt", N.parse_money_corrected), ("expenses_amt", N.parse_money_corrected)):
+        notes.append(F.when(value.isNotNull() & _grouped_area(col, True)[0].isNull(), F.concat(F.lit(f"{col}: unreadable area: "), value)))
+    for col in ("price_amt", "expenses_amt"):
         label = LABEL[col]
         value = label_value(_f(), label)
         notes.append(F.when(is_bare(_f(), label), F.lit(f"{col}: label without an amount")))
-        notes.append(F.when(value.isNotNull() & parser(value)["amount"].isNull(), F.concat(F.lit(f"{col}: unreadable amount: "), value)))
+        notes.append(F.when(value.isNotNull() & _grouped_money(col, True)["amount"].isNull(), F.concat(F.lit(f"{col}: unreadable amount: "), value)))
     return F.array_compact(F.array(*notes))
 
 
@@ -100,11 +130,11 @@ def clean_listings(raw: DataFrame, runs: DataFrame, mode: str = "historical", ke
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     corrected = mode == "corrected"
-    stamped = raw.join(runs.select("run_id", "started_at"), "run_id", "left")
-    informs, price, price_units = price_columns(corrected)
-    has_exp, expenses, exp_units = expense_columns(corrected)
-    built, built_units = area_columns("area_built", corrected)
-    not_built, not_built_units = area_columns("area_not_built", corrected)
+    stamped = with_groups(raw.join(runs.select("run_id", "started_at"), "run_id", "left"), corrected)
+    informs, price, price_units = price_columns(corrected, _grouped_money("price_amt", corrected))
+    has_exp, expenses, exp_units = expense_columns(corrected, _grouped_money("expenses_amt", corrected))
+    built, built_units = _grouped_area("area_built", corrected)
+    not_built, not_built_units = _grouped_area("area_not_built", corrected)
     process_dt, process_dttm = stamp_columns(F.col("started_at"))
     values = {
         "listing_id": F.col("listing_id"),
@@ -142,13 +172,17 @@ def clean_listings(raw: DataFrame, runs: DataFrame, mode: str = "historical", ke
 
 
 def price_fields(raw: DataFrame, corrected: bool = False) -> DataFrame:
-    informs, amount, units = price_columns(corrected)
-    return raw.select("fetch_id", informs.alias("informs_price_ind"), amount.alias("price_amt"), units.alias("price_amt_units"))
+    informs, amount, units = price_columns(corrected, _grouped_money("price_amt", corrected))
+    return with_groups(raw, corrected).select(
+        "fetch_id", informs.alias("informs_price_ind"), amount.alias("price_amt"), units.alias("price_amt_units")
+    )
 
 
 def expense_fields(raw: DataFrame, corrected: bool = False) -> DataFrame:
-    has, amount, units = expense_columns(corrected)
-    return raw.select("fetch_id", has.alias("expenses_ind"), amount.alias("expenses_amt"), units.alias("expenses_amt_units"))
+    has, amount, units = expense_columns(corrected, _grouped_money("expenses_amt", corrected))
+    return with_groups(raw, corrected).select(
+        "fetch_id", has.alias("expenses_ind"), amount.alias("expenses_amt"), units.alias("expenses_amt_units")
+    )
 
 
 def parse_counts(raw: DataFrame, corrected: bool = False) -> DataFrame:
@@ -158,9 +192,9 @@ def parse_counts(raw: DataFrame, corrected: bool = False) -> DataFrame:
 def parse_areas(raw: DataFrame, corrected: bool = False) -> DataFrame:
     cols = []
     for c in ("area_built", "area_not_built"):
-        value, unit = area_columns(c, corrected)
+        value, unit = _grouped_area(c, corrected)
         cols += [value.alias(c), unit.alias(f"{c}_units")]
-    return raw.select("fetch_id", *cols)
+    return with_groups(raw, corrected).select("fetch_id", *cols)
 
 
 def _money_texts(raw: DataFrame) -> DataFrame:
