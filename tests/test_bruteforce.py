@@ -4,6 +4,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from casafeed import profile
 from casafeed.operators import clean as C
@@ -51,7 +52,9 @@ def count(features, label, bare_value=1):
     return None
 
 
-def test_features_and_counts_match_python(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_features_and_counts_match_python(spark, data_dir, scale):
+    sf01 = os.path.join(data_dir, scale)
     expected_pivot, expected_counts = {}, {}
     for r in chosen_details(sf01):
         firsts, _, _, members = walk_detail(r["html"], FIRSTS, profile.LOCATION_CLASS, "p", profile.FEATURES_CLASS, "li")
@@ -73,7 +76,9 @@ def test_features_and_counts_match_python(spark, sf01):
     assert got_counts == expected_counts
 
 
-def test_links_match_python(spark, sf01):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_links_match_python(spark, data_dir, scale):
+    sf01 = os.path.join(data_dir, scale)
     rows = pq.read_table(os.path.join(sf01, "index_pages.parquet")).to_pylist()
     best = {}
     for r in rows:
@@ -90,3 +95,40 @@ def test_links_match_python(spark, sf01):
                 want.append((run, search, page, pos, href, profile.BASE_URL + href, page * profile.PAGE_STRIDE + pos))
     got = [tuple(r) for r in Crawl(Tables(spark, sf01)).links.collect()]
     assert sorted(got) == sorted(want)
+
+
+def py_area(text):
+    """Area as the historical loader read it: leading number run and unit, dots dropped, comma a point."""
+    if text is None:
+        return None, None
+    m = re.match(r"([\d,.]+)\s*(\S+)", text)
+    if not m:
+        return None, None
+    try:
+        return int(float(m.group(1).replace(".", "").replace(",", "."))), m.group(2)
+    except ValueError:
+        return None, None
+
+
+def py_money(text):
+    """Money as the historical loader read it: prefix, digits with at most one separator removed."""
+    if text is None:
+        return None, None
+    m = re.match(r"([^\d]+)(\d+(?:[,.]\d+)?)", text)
+    if not m:
+        return None, None
+    return int(re.sub(r"[,.]", "", m.group(2))), m.group(1).strip().replace("$", "ARS")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_areas_and_money_match_python_re(spark, data_dir, scale):
+    raw = Crawl(Tables(spark, os.path.join(data_dir, scale))).raw
+    texts = {r["fetch_id"]: r for r in FT.pivot_features(raw).collect()}
+    areas = {r["fetch_id"]: r for r in C.parse_areas(raw).collect()}
+    expenses = {r["fetch_id"]: r for r in C.expense_fields(raw).collect()}
+    for fid, t in texts.items():
+        for c in ("area_built", "area_not_built"):
+            assert (areas[fid][c], areas[fid][f"{c}_units"]) == py_area(t[c]), t[c]
+        amount, units = py_money(t["expenses_amt"])
+        assert (expenses[fid]["expenses_amt"], expenses[fid]["expenses_amt_units"]) == (amount, units), t["expenses_amt"]
+        assert expenses[fid]["expenses_ind"] == (amount is not None)
