@@ -126,7 +126,14 @@ def test_areas_and_money_match_python_re(spark, data_dir, scale):
     texts = {r["fetch_id"]: r for r in FT.pivot_features(raw).collect()}
     areas = {r["fetch_id"]: r for r in C.parse_areas(raw).collect()}
     expenses = {r["fetch_id"]: r for r in C.expense_fields(raw).collect()}
+    prices = {r["fetch_id"]: r for r in C.price_fields(raw).collect()}
+    shown = {r["fetch_id"]: r["listing_price"] for r in raw.select("fetch_id", "listing_price").collect()}
     for fid, t in texts.items():
+        amount, units = py_money(t["price_amt"])
+        if shown[fid] == profile.HIDDEN_PRICE_TEXT:
+            amount, units = None, None
+        assert (prices[fid]["price_amt"], prices[fid]["price_amt_units"], prices[fid]["informs_price_ind"]) == (
+            amount, units, amount is not None), t["price_amt"]
         for c in ("area_built", "area_not_built"):
             assert (areas[fid][c], areas[fid][f"{c}_units"]) == py_area(t[c]), t[c]
         amount, units = py_money(t["expenses_amt"])
