@@ -185,3 +185,40 @@ def test_price_history_against_a_loop(spark, sf01):
             want.append((lid, r["run_id"], r["listing_price"], p, bool(i) and p != r["listing_price"]))
             prev = r["listing_price"]
     assert got == sorted(want)
+
+
+def test_odd_rows_load_and_quarantine(spark, scratch):
+    # Made-up crawl of one run with odd rows: a re-delivered copy, a failed fetch and its retry,
+    # a link without href, a page missing its price, a link whose fetches all failed, a repeated key.
+    start = dt.datetime(2026, 3, 2, 8, 0, 17)
+    folder = os.path.join(scratch, "odd-in")
+    spark.createDataFrame([(1, start, "scheduled", 1, 1)], RUNS_SCHEMA).write.parquet(os.path.join(folder, "crawl_runs.parquet"))
+    hrefs = ["/d--201", "/d--202", None, "/d--203", "/d--204", "/d--205", "/d--206"]
+    html = index_html([card(h) for h in hrefs])
+    spark.createDataFrame([(10, 1, 1, 1, "u", start, 200, html, None)], INDEX_SCHEMA).write.parquet(
+        os.path.join(folder, "index_pages.parquet"))
+    feats = ["Cant. Baños: 2", "Precio: $ 100.000"]
+    page_a = detail_html("Calle A", "Depto A", "$ 100.000", feats)
+    page_b = detail_html("Calle B", "Depto B", "$ 200.000", feats)
+    no_price = page_b.replace('<p class="titlebar__price">$ 200.000</p>', "")
+    url = lambda h: profile.BASE_URL + h
+    t = lambda m: start + dt.timedelta(minutes=m)
+    detail = [
+        (1, 1, 1, 1, 0, url("/d--201"), t(1), t(1), 200, page_a, None),
+        (1, 1, 1, 1, 0, url("/d--201"), t(1), t(1), 200, page_a, None),
+        (2, 1, 1, 1, 1, url("/d--202"), t(2), t(2), 200, page_b, None),
+        (3, 1, 1, 1, 3, url("/d--203"), t(3), t(3), 500, "<p>error</p>", None),
+        (4, 1, 1, 1, 3, url("/d--203"), t(4), t(4), 200, page_b.replace("Calle B", "Calle C"), None),
+        (5, 1, 1, 1, 4, url("/d--204"), t(5), t(5), 200, no_price, None),
+        (6, 1, 1, 1, 5, url("/d--205"), t(6), t(6), None, None, "timeout"),
+        (7, 1, 1, 1, 6, url("/d--206"), t(7), t(7), 200, page_a, None),
+    ]
+    spark.createDataFrame(detail, DETAIL_SCHEMA).write.parquet(os.path.join(folder, "detail_pages.parquet"))
+    spark.createDataFrame([], CLEAN_SCHEMA).write.parquet(os.path.join(folder, "listing_history.parquet"))
+    crawl = Crawl(Tables(spark, folder))
+    appended = sorted(r["listing_id"] for r in crawl.appended(None).collect())
+    assert appended == ["201", "202", "203"]
+    rejects = sorted((r["stage"], r["url"]) for r in LD.quarantine_rejects(crawl).collect())
+    assert rejects == [("detail", url("/d--205")), ("link", None), ("required", url("/d--204"))]
+    counts = {r["stage"]: r["row_count"] for r in LD.stage_counts(crawl, None).collect()}
+    assert counts == {"links": 6, "fetched": 5, "extracted": 4, "deduped": 3, "new": 3}
