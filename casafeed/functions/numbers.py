@@ -23,8 +23,8 @@ MONEY_PATTERN = r"(?U)^(\D+)(\d+(?:[,.]\d+)?)"
 # Corrected money: a non-digit prefix, then every digit, dot and comma.
 MONEY_PATTERN_CORRECTED = r"(?U)^(\D+)([\d.,]*\d[\d.,]*)"
 
-# Text of a whole count: optional sign and ASCII digits.
-_COUNT = r"^[+-]?[0-9]+$"
+# Text of a whole count: optional sign and ASCII digits, white space around it.
+_COUNT = r"(?U)^[\s\x1c-\x1f]*([+-]?[0-9]+)[\s\x1c-\x1f]*$"
 # A decimal number once dots are removed and the comma became a point.
 _DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -41,8 +41,7 @@ def _extract(c: Column, pattern: str, group: int) -> Column:
 
 def parse_count(c: Column | str) -> Column:
     """Whole count of a feature value: stripped, optional sign, ASCII digits, int range."""
-    s = ustrip(_col(c))
-    return F.when(s.rlike(_COUNT), s.try_cast("int"))
+    return _extract(_col(c), _COUNT, 1).try_cast("int")
 
 
 def local_decimal_text(number: Column | str) -> Column:
