@@ -15,6 +15,7 @@ pyarrow because it is shipped to Python workers by value.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -338,4 +339,6 @@ def parse_index_pages(df: DataFrame, item_class, link_class, html_col: str = "ht
     return _map_pages(df, html_col, INDEX_FIELDS, one)
 
 
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+# Ship this module to Python workers with the functions that use it, so the
+# package need not be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
