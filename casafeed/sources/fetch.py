@@ -9,11 +9,13 @@ time per task.
 
 from __future__ import annotations
 
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,3 +82,7 @@ def fetch_snapshots(urls: DataFrame, transport: Transport, partitions: int, url_
 def detail_requests(links: DataFrame) -> DataFrame:
     """The detail page requests of extracted links: one per run and link position."""
     return links.select("run_id", "search_id", "page_no", "card_pos", "url", F.col("seq"))
+
+
+# Ship this module to Python workers with the functions that use it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
