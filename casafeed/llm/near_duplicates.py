@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from casafeed.llm import words as W
 from casafeed.llm.components import connected_components
-from casafeed.llm.groups import grouped
+from casafeed.llm.groups import grouped, linked_roots
 from casafeed.session import materialize, spread
 
 SHINGLE = 5
@@ -92,22 +92,6 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _roots(linked: Callable[[int, np.ndarray], np.ndarray], n: int) -> np.ndarray:
-    """Root of each of n members, found by walking links; linked(i, rest) says which of rest link with i."""
-    root, rest = np.full(n, -1), np.arange(n)
-    while len(rest):
-        first, rest = rest[0], rest[1:]
-        root[first] = first
-        queue = [first]
-        while queue and len(rest):
-            hit = linked(queue.pop(), rest)
-            found = rest[hit]
-            root[found] = first
-            queue.extend(found)
-            rest = rest[~hit]
-    return root
-
-
 def _neighbourhoods(similarity: float, limit: int) -> Callable:
     """Join the members of each region whose signatures may belong to similar sets."""
     hashes = TREES * HASHES
@@ -115,10 +99,10 @@ def _neighbourhoods(similarity: float, limit: int) -> Callable:
     needed = int(hashes * (similarity - 4.3 * (similarity * (1 - similarity) / hashes) ** 0.5))
 
     def join(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
-        return _roots(lambda i, rest: (marks[rest] == marks[i]).sum(1) >= needed, len(ids))
+        return linked_roots(lambda i, rest: (marks[rest] == marks[i]).sum(1) >= needed, len(ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, table, opened in grouped(batches, ["region"], limit):
+        for _, table, opened in grouped(batches, ["region"], limit, least=2):
             ids = table["rep"].to_numpy()
             if opened is not None:  # part of a region beyond the limit: join neighbours in the sorted order
                 a, b = ids[1:], ids[:-1]
@@ -165,7 +149,7 @@ def _links_within(shingles: np.ndarray, bounds: np.ndarray, similarity: Fraction
         held[own] = False
         return hit
 
-    return _roots(linked, n)
+    return linked_roots(linked, n)
 
 
 def _confirm(similarity: Fraction) -> Callable:

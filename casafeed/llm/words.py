@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values(lower: bool) -> np.ndarray:
+@cache
+def _byte_values(lower: bool, breaks: bytes) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
     if lower:
         values[65:91] = values[97:123]
-    values[SPACES] = 0
+    values[np.frombuffer(breaks, bool)] = 0
     return values
 
-
-_VALUES = {lower: _byte_values(lower) for lower in (False, True)}
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -64,7 +64,7 @@ class Words:
     starts: np.ndarray  # first byte of each word
     ends: np.ndarray  # byte after each word
     bounds: np.ndarray
-    lower: bool = False
+    values: np.ndarray  # what each byte adds to a name
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -77,8 +77,8 @@ class Words:
         """A 64-bit name for each word, the same wherever the word stands."""
         if not len(self):
             return np.zeros(0, np.uint64)
-        terms = _VALUES[self.lower][self.data] * powers(_BASE, len(self.data))
-        # Spaces add nothing, so the sum up to the next word is that of the word alone.
+        terms = self.values[self.data] * powers(_BASE, len(self.data))
+        # Breaks add nothing, so the sum up to the next word is that of the word alone.
         sums = np.add.reduceat(terms, self.starts)
         return mix(sums * powers(_INVERSE, len(self.data))[self.starts])
 
@@ -93,16 +93,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of all texts; ``lower`` gives A-Z the names of a-z."""
+def find_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = SPACES) -> Words:
+    """Find the words of all texts; ``lower`` gives A-Z the names of a-z, ``breaks`` says which bytes end a word."""
     data, at = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(SPACES[data], out=inside[1:-1])
+    np.logical_not(breaks[data], out=inside[1:-1])
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return Words(data, at, starts, ends, np.searchsorted(starts, at), lower)
+    return Words(data, at, starts, ends, np.searchsorted(starts, at), _byte_values(lower, breaks.tobytes()))
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
