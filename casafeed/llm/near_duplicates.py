@@ -194,7 +194,8 @@ def near_duplicates(docs: DataFrame, similarity: Fraction = Fraction(4, 5)) -> D
     placed = placed.select("doc_id", "place").distinct().join(blocks, "place").withColumn("own", F.pmod(F.xxhash64("doc_id"), "k"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("k") - 1), lambda j: F.least("own", j) * F.col("k") + F.greatest("own", j))
     placed = placed.select("doc_id", "place", F.explode(pairs).alias("pair"))
-    texts = docs.join(placed, "doc_id").repartition("place", "pair").sortWithinPartitions("place", "pair", "doc_id")
+    # The same join at every size: a broadcast that is dropped as ids grow would make the plan hard to foresee.
+    texts = docs.join(placed.hint("merge"), "doc_id").repartition("place", "pair").sortWithinPartitions("place", "pair", "doc_id")
     links = texts.mapInArrow(_confirm(similarity), "a long, b long")
 
     copies = present.join(classes.select(*sets, "rep"), sets).where("doc_id <> rep").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))

@@ -138,7 +138,7 @@ def repeated_windows(docs: DataFrame, window: int, choose: Choose) -> DataFrame:
 
     unsure = runs.where("not later").groupBy("doc", "copy").agg(F.collect_list(F.struct("place", "start", "n")).alias("runs"))
     # Rows that repeat both id and text are one document here.
-    single = texts.select("doc", "copy", "text").join(unsure, ["doc", "copy"]).mapInArrow(_windows(window), _PLACE)
+    single = texts.select("doc", "copy", "text").join(unsure.hint("merge"), ["doc", "copy"]).mapInArrow(_windows(window), _PLACE)
     single = single.withColumn("nth", earliest).where("later or nth > 1")
     columns = ["doc", "copy", "start", "n"]
     return runs.where("later").select(columns).union(single.select(columns))
@@ -155,7 +155,7 @@ def _covered(starts: pa.ListScalar, counts: pa.ListScalar, n_words: int, window:
 
 def _with_repeats(docs: DataFrame, window: int, choose: Choose) -> DataFrame:
     found = repeated_windows(docs, window, choose).groupBy("doc", "copy").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
-    return _identified(docs).join(found, ["doc", "copy"], "left")
+    return _identified(docs).join(found.hint("merge"), ["doc", "copy"], "left")
 
 
 def _digest(window: int) -> Callable:
