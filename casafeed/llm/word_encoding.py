@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,24 @@ class Vocabulary:
             return [self.special[word]]
         parts: list[str | None] = [self.letters[b] for b in word.encode()]
         parts[-1] += self.end
+        return self._merge_long(parts) if len(parts) > 200 else self._merge_short(parts)
+
+    def _merge_short(self, parts: list[str]) -> list[int]:
+        """Look for the first merge among all pairs each time, which is fastest for a few parts."""
+        rank, none = self.merges.get, len(self.merges)
+        ranks = [rank(pair, none) for pair in zip(parts[:-1], parts[1:], strict=True)]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+        return [self.ids[p] for p in parts]
+
+    def _merge_long(self, parts: list[str | None]) -> list[int]:
+        """Keep the possible merges in a heap, so that very long words take little more than linear time."""
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         rank = self.merges.get
         heap = [(r, i, a, b) for i, (a, b) in enumerate(zip(parts[:-1], parts[1:], strict=True)) if (r := rank((a, b))) is not None]
@@ -222,12 +241,8 @@ class Encoder:
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         words = [self.vocabulary.words(t) for t in texts]
-        place = {}
-        for part in words:
-            for word in part:
-                if word not in place:
-                    place[word] = len(place)
-        distinct = list(place)
+        distinct = list(dict.fromkeys(chain.from_iterable(words)))
+        place = dict(zip(distinct, range(len(distinct)), strict=True))
         raw = [w.encode() for w in distinct]
         at = self.lexicon.find([w if len(w) <= LONGEST else b"" for w in raw])
         new = [self._merge(distinct[i]) for i in np.flatnonzero(at < 0)]
