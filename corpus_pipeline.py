@@ -34,13 +34,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each doc_id; rows without an id stay."""
-    found = materialize(near_duplicates(docs, Fraction(4, 5)), "duplicates").where("doc_id is not null")
-    gone = found.where("not kept").select("doc_id").distinct()
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated row"))
-    left = docs.join(gone, "doc_id", "left_anti").join(repeated, "doc_id", "left")
+    found = materialize(near_duplicates(docs, Fraction(4, 5)), "duplicates")
+    kept = found.where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept row"))
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    once = left.where("`repeated row`").withColumn("nth row", nth).where("`nth row` = 1").drop("nth row")
-    return left.where("`repeated row` is null").unionByName(once).select(docs.columns)
+    left = docs.join(kept.hint("merge"), "doc_id", "left").where("`kept row` or doc_id is null").withColumn("nth row", nth)
+    return left.where("`nth row` = 1 or doc_id is null").select(docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
