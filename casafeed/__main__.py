@@ -25,7 +25,8 @@ def main(argv=None) -> None:
         s.add_argument("--tables", required=True, help="folder of the input Parquet tables")
         s.add_argument("--history", required=True, help="history table path")
         s.add_argument("--rejects", help="rejects table path (default: beside history)")
-        s.add_argument("--mode", default="historical", choices=("historical", "corrected"))
+        if name in ("load", "run"):
+            s.add_argument("--mode", default="historical", choices=("historical", "corrected"))
         if name == "run":
             s.add_argument("--run-id", type=int)
         if name in ("digest", "ingest"):

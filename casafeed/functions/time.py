@@ -10,7 +10,9 @@ from casafeed.functions.text import _col
 
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant, as a timestamp without time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    # From the epoch, not from local time, which repeats an hour when daylight saving ends.
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column | str) -> Column:

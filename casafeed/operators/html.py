@@ -94,6 +94,9 @@ class PageWalker(HTMLParser):
         self.group_class = group_class
         self.member_tag = member_tag
         self.stack = []
+        self.open = {}  # indexes in the stack of the open elements of each tag
+        self.p_bounds = []  # indexes of the open elements that bound the search for a <p>, and for an <li>
+        self.li_bounds = []
         self.active = []
         self.pending = []
         self.raw_depth = 0
@@ -123,8 +126,21 @@ class PageWalker(HTMLParser):
     def _pop_to(self, index):
         while len(self.stack) > index:
             node = self.stack.pop()
+            self.open[node.tag].pop()
+            for bounds in (self.p_bounds, self.li_bounds):
+                if bounds and bounds[-1] == len(self.stack):
+                    bounds.pop()
             self._close(node)
 
+    def _push(self, node):
+        index = len(self.stack)
+        self.open.setdefault(node.tag, []).append(index)
+        if node.tag in BUTTON_SCOPE:
+            self.p_bounds.append(index)
+        if node.tag in LI_STOPPERS:
+            self.li_bounds.append(index)
+        self.stack.append(node)
+
     def _close(self, node):
         for buf in node.buffers:
             self.active.remove(buf)
@@ -139,21 +155,15 @@ class PageWalker(HTMLParser):
 
     def _implied_ends(self, tag):
         if tag in P_CLOSERS:
-            for i in range(len(self.stack) - 1, -1, -1):
-                t = self.stack[i].tag
-                if t == "p":
-                    self._pop_to(i)
-                    break
-                if t in BUTTON_SCOPE:
-                    break
+            self._end_within("p", self.p_bounds)
         if tag == "li":
-            for i in range(len(self.stack) - 1, -1, -1):
-                t = self.stack[i].tag
-                if t == "li":
-                    self._pop_to(i)
-                    break
-                if t in LI_STOPPERS:
-                    break
+            self._end_within("li", self.li_bounds)
+
+    def _end_within(self, tag, bounds):
+        """End the innermost open element of tag, unless a bounding element was opened in it."""
+        found = self.open.get(tag)
+        if found and (not bounds or found[-1] > bounds[-1]):
+            self._pop_to(found[-1])
 
     def _capture(self, node):
         buf = _Buf()
@@ -211,7 +221,7 @@ class PageWalker(HTMLParser):
         if tag in VOID_TAGS:
             self._close(node)
         else:
-            self.stack.append(node)
+            self._push(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -222,10 +232,8 @@ class PageWalker(HTMLParser):
 
     def handle_endtag(self, tag):
         self._flush()
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
-                self._pop_to(i)
-                return
+        if self.open.get(tag):
+            self._pop_to(self.open[tag][-1])
 
     def handle_comment(self, data):
         self._flush()
@@ -239,6 +247,13 @@ class PageWalker(HTMLParser):
     def unknown_decl(self, data):
         self._flush()
 
+    def parse_marked_section(self, i, report=1):
+        """Sections that the tokenizer does not know are comments up to the next '>'."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def finish(self):
         self.close()
         self._flush()

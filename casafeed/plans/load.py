@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casafeed import profile
+from casafeed.functions.time import whole_seconds
 from casafeed.operators import detail as D
 from casafeed.operators.clean import area_columns, count_value, price_columns
 from casafeed.operators.dedupe import dedupe_first
 from casafeed.operators.digest import meets
-from casafeed.operators.known import known_among, known_ids
+from casafeed.operators.known import known_among
 from casafeed.plans.crawl import Crawl, clean_only, run_order
 from casafeed.schemas import CLEAN_SCHEMA
 from casafeed.session import materialize, spread
@@ -45,8 +46,8 @@ def run_rows(crawl: Crawl, run_id) -> DataFrame:
 def load_run_rows(crawl: Crawl, history: DataFrame, run_id=None) -> DataFrame:
     """New clean rows of one run: deduplicated, minus ids history holds."""
     run_id = latest_run_with_pages(crawl) if run_id is None else run_id
-    rows = run_rows(crawl, run_id)
-    return rows.join(known_ids(history), "listing_id", "left_anti")
+    rows = materialize(run_rows(crawl, run_id))
+    return rows.join(known_among(history, rows), "listing_id", "left_anti")
 
 
 def stage_counts(crawl: Crawl, history: DataFrame | None) -> DataFrame:
@@ -147,19 +148,26 @@ def load_listings_job(crawl: Crawl, history_path: str, rejects_path: str, counts
     history = read_history(spark, history_path)
     if seed_history is not None:
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
-    appended = materialize(crawl.appended(history))
+    appended = crawl.appended(history)
+    sinks.check_types(clean_only(appended), history_path)
+    appended = materialize(appended)
     sinks.for_write(clean_only(appended)).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
     rejects = quarantine_rejects(crawl)
     sinks.write_rejects(rejects, rejects_path)
-    counts = stage_counts_from(crawl, appended)
-    counts.write.mode("append").parquet(counts_path)
-    return LoadResult(appended, spark.read.parquet(rejects_path), spark.read.parquet(counts_path))
+    sinks.replace_partitions(stage_counts_from(crawl, read_history(spark, history_path)), counts_path, "run_id")
+    return LoadResult(appended, sinks.read_rejects(spark, rejects_path), spark.read.parquet(counts_path))
 
 
-def stage_counts_from(crawl: Crawl, appended: DataFrame) -> DataFrame:
-    """stage_counts with the 'new' stage taken from already computed appended rows."""
+def stage_counts_from(crawl: Crawl, loaded: DataFrame) -> DataFrame:
+    """stage_counts with the 'new' stage counted in the history that the runs were loaded into.
+
+    A row's process_dttm is the second its run started, so the counts stay
+    right when a load is repeated and appends nothing.
+    """
     base = stage_counts(crawl, None).where(F.col("stage") != "new")
-    new = appended.groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"))
+    runs = crawl.t.crawl_runs.select("run_id", whole_seconds("started_at").alias("process_dttm"))
+    new = loaded.groupBy("process_dttm").agg(F.count(F.lit(1)).alias("row_count")).join(runs, "process_dttm")
+    new = new.select("run_id", "row_count")
     new = crawl.t.crawl_runs.select("run_id").join(new, "run_id", "left").select(
         "run_id", F.lit("new").alias("stage"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
     )
@@ -173,10 +181,12 @@ def load_run_job(crawl: Crawl, run_id, history_path: str, rejects_path: str,
     history = read_history(spark, history_path)
     if seed_history is not None:
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
-    candidates = sinks.stage(run_rows(crawl, run_id))
+    crawl = crawl.for_run(run_id).pin()
+    sinks.check_types(clean_only(crawl.deduped), history_path)
+    candidates = sinks.stage(crawl.deduped)
     rows = sinks.stage(clean_only(candidates.join(known_among(history, candidates), "listing_id", "left_anti")))
     sinks.for_write(rows).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
-    rejects = quarantine_rejects(crawl.for_run(run_id))
+    rejects = quarantine_rejects(crawl)
     sinks.write_rejects(rejects, rejects_path)
     return rows
 

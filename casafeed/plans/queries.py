@@ -337,7 +337,7 @@ def history_after_append(spark, folder):
     history = c.t.listing_history
     rows = H.conform_to_target(LD.load_run_rows(c, history), history.schema)
     path = scratch_path(spark, "history")
-    sinks.append_rows(history, path)
+    sinks.for_write(history).write.partitionBy(sinks.PARTITION_COLUMN).parquet(path)
     sinks.append_rows(rows, path)
     return spark.read.parquet(path).select(*history.columns)
 
@@ -349,7 +349,7 @@ def checked_append(spark, folder):
 
 
 def load_rejects(spark, folder):
-    return LD.quarantine_rejects(_crawl(spark, folder).pin())
+    return LD.quarantine_rejects(_crawl(spark, folder))
 
 
 def load_stage_counts(spark, folder):

@@ -7,8 +7,10 @@ so an unstaged plan run after the append would see its own output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from casafeed import profile
 from casafeed.schemas import NON_NEGATIVE_COLUMNS, REJECT_SCHEMA, REQUIRED_COLUMNS
@@ -78,6 +80,39 @@ def append_with_rejects(rows: DataFrame, path: str, rejects_path: str, limits=No
     return checked.select("listing_id", "loaded", "reasons")
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Append rejected pages and links (run_id, stage, url, reasons) to the rejects table."""
-    rejects.select(*[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA.fields]).write.mode("append").parquet(path)
+def write_rejects(rejects: DataFrame, path: str, batch: int = -1) -> None:
+    """Write rejected pages and links (run_id, stage, url, reasons) to the rejects table.
+
+    The table is partitioned by batch and run. Writing the rejects of a run
+    again replaces them, so a repeated load adds none twice. A load outside of
+    a stream is batch -1.
+    """
+    rows = rejects.select(*[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA.fields], F.lit(batch).alias("batch"))
+    replace_partitions(rows, path, "batch", "run_id")
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejects table, which has no file while nothing was rejected."""
+    return spark.read.schema(T.StructType([*REJECT_SCHEMA.fields, T.StructField("batch", T.IntegerType())])).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write rows in place of all partitions of the table that they fall in."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+
+
+class ColumnTypeError(ValueError):
+    """Rows whose types differ from the table's, which would make the table unreadable."""
+
+
+def check_types(rows: DataFrame, path: str) -> None:
+    """Refuse rows whose columns have other types than the table at path, if there is one."""
+    try:
+        target = dict(rows.sparkSession.read.parquet(path).dtypes)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return
+        raise
+    wrong = [f"{name} is {kind}, not {target[name]}" for name, kind in rows.dtypes if target.get(name, kind) != kind]
+    if wrong:
+        raise ColumnTypeError(f"{path}: {'; '.join(wrong)}")

@@ -97,31 +97,42 @@ def test_links_match_python(spark, data_dir, scale):
     assert sorted(got) == sorted(want)
 
 
-def py_area(text):
-    """Area as the historical loader read it: leading number run and unit, dots dropped, comma a point."""
-    if text is None:
+def leading(text, accept):
+    """How many characters from the start are accepted."""
+    return next((i for i, c in enumerate(text) if not accept(c)), len(text))
+
+
+def scan_area(text):
+    """Whole area and unit: digits, dots and commas, then a unit, for which the number gives its last character up."""
+    text = text or ""
+    size = leading(text, lambda c: c.isdecimal() or c in ",.")
+    rest = text[size:].lstrip()
+    if not rest:
+        size, rest = size - 1, text[size - 1 : size]
+    if size < 1:
         return None, None
-    m = re.match(r"([\d,.]+)\s*(\S+)", text)
-    if not m:
-        return None, None
-    try:
-        return int(float(m.group(1).replace(".", "").replace(",", "."))), m.group(2)
-    except ValueError:
+    whole, *decimals = text[:size].translate({ord("."): None}).split(",")
+    if len(decimals) > 1 or not "".join([whole, *decimals]):
         return None, None
+    return int(whole or "0"), rest[: leading(rest, lambda c: not c.isspace())]
 
 
-def py_money(text):
-    """Money as the historical loader read it: prefix, digits with at most one separator removed."""
-    if text is None:
-        return None, None
-    m = re.match(r"([^\d]+)(\d+(?:[,.]\d+)?)", text)
-    if not m:
+def scan_money(text):
+    """Amount and currency: a prefix, digits, and after one separator more digits."""
+    text = text or ""
+    start = leading(text, lambda c: not c.isdecimal())
+    if start in (0, len(text)):
         return None, None
-    return int(re.sub(r"[,.]", "", m.group(2))), m.group(1).strip().replace("$", "ARS")
+    number = text[start:]
+    size = leading(number, str.isdecimal)
+    amount = number[:size]
+    if number[size : size + 1] in (",", "."):
+        amount += number[size + 1 :][: leading(number[size + 1 :], str.isdecimal)]
+    return int(amount), "ARS".join(text[:start].strip().split("$"))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_areas_and_money_match_python_re(spark, data_dir, scale):
+def test_areas_and_money_match_scans(spark, data_dir, scale):
     raw = Crawl(Tables(spark, os.path.join(data_dir, scale))).raw
     texts = {r["fetch_id"]: r for r in FT.pivot_features(raw).collect()}
     areas = {r["fetch_id"]: r for r in C.parse_areas(raw).collect()}
@@ -129,13 +140,13 @@ def test_areas_and_money_match_python_re(spark, data_dir, scale):
     prices = {r["fetch_id"]: r for r in C.price_fields(raw).collect()}
     shown = {r["fetch_id"]: r["listing_price"] for r in raw.select("fetch_id", "listing_price").collect()}
     for fid, t in texts.items():
-        amount, units = py_money(t["price_amt"])
+        amount, units = scan_money(t["price_amt"])
         if shown[fid] == profile.HIDDEN_PRICE_TEXT:
             amount, units = None, None
         assert (prices[fid]["price_amt"], prices[fid]["price_amt_units"], prices[fid]["informs_price_ind"]) == (
             amount, units, amount is not None), t["price_amt"]
         for c in ("area_built", "area_not_built"):
-            assert (areas[fid][c], areas[fid][f"{c}_units"]) == py_area(t[c]), t[c]
-        amount, units = py_money(t["expenses_amt"])
+            assert (areas[fid][c], areas[fid][f"{c}_units"]) == scan_area(t[c]), t[c]
+        amount, units = scan_money(t["expenses_amt"])
         assert (expenses[fid]["expenses_amt"], expenses[fid]["expenses_amt_units"]) == (amount, units), t["expenses_amt"]
         assert expenses[fid]["expenses_ind"] == (amount is not None)

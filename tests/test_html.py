@@ -1,5 +1,9 @@
 """The page walker on small pages, including broken markup."""
 
+import time
+
+import pytest
+
 from casafeed import profile
 from casafeed.operators.html import walk_detail, walk_index
 
@@ -96,3 +100,20 @@ def test_nested_feature_blocks_list_items_once():
     html = "<div class='property-features'><ul class='property-features'><li>a</li></ul><li>b</li></div>"
     *_, members = detail(html)
     assert members == ["a", "b"]
+
+
+def test_unknown_sections_are_comments():
+    page = '<div class="x">a<![x y]>b<![CDATA[c]]>d<![</div>'
+    firsts, *_ = walk_detail(page, ("x",), "c", "p", "g", "li")
+    assert firsts[0].startswith("ab")
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 16_000 + "<p>a" * 16_000,
+    "<p><button>" + "<div>" * 16_000 + "</i>" * 16_000,
+    "<ul><li>" + "<b>" * 16_000 + "<ol><li>" * 8_000,
+])
+def test_deep_pages_take_linear_time(page):
+    start = time.process_time()
+    walk_detail(page, ("x",), "c", "p", "g", "li")
+    assert time.process_time() - start < 2

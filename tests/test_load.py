@@ -12,6 +12,7 @@ from casafeed.operators.known import known_ids
 from casafeed.plans import load as LD
 from casafeed.plans.crawl import Crawl
 from casafeed.schemas import CLEAN_SCHEMA
+from casafeed.sources import sinks
 from casafeed.sources.tables import Tables
 from tests.helpers import DETAIL_SCHEMA, INDEX_SCHEMA, RUNS_SCHEMA, card, detail_html, index_html
 
@@ -222,3 +223,17 @@ def test_odd_rows_load_and_quarantine(spark, scratch):
     assert rejects == [("detail", url("/d--205")), ("link", None), ("required", url("/d--204"))]
     counts = {r["stage"]: r["row_count"] for r in LD.stage_counts(crawl, None).collect()}
     assert counts == {"links": 6, "fetched": 5, "extracted": 4, "deduped": 3, "new": 3}
+
+
+def test_repeated_load_changes_nothing(spark, sf01, scratch):
+    paths = [os.path.join(scratch, p) for p in ("history", "rejects", "counts")]
+
+    def load(mode="historical"):
+        LD.load_listings_job(Crawl(Tables(spark, sf01), mode), *paths)
+        return [sorted(map(tuple, spark.read.parquet(p).select(sorted(spark.read.parquet(p).columns)).collect()), key=repr) for p in paths]
+
+    first = load()
+    assert all(first) and load() == first
+    with pytest.raises(sinks.ColumnTypeError):
+        load("corrected")
+    assert spark.read.parquet(paths[0]).count() == len(first[0])

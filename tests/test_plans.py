@@ -21,7 +21,7 @@ def test_one_run_filters_pages_at_the_scan(spark, sf01):
     t = Tables(spark, sf01)
     crawl = Crawl(t)
     run = LD.latest_run_with_pages(crawl)
-    text = formatted(LD.load_run_rows(crawl, t.listing_history, run))
+    text = formatted(LD.run_rows(crawl, run))
     assert f"EqualTo(run_id,{run})" in text
 
 
