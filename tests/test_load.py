@@ -76,7 +76,7 @@ def test_load_job_is_idempotent(spark, scratch):
     assert again.appended.count() == 0
     assert spark.read.parquet(paths[0]).count() == 4
     assert "process_dt=" in "".join(os.listdir(paths[0]))
-    counts = {(r["run_id"], r["stage"]): r["row_count"] for r in first.counts.collect()}
+    counts = {(r["run_id"], r["stage"]): r["row_count"] for r in again.counts.collect()}
     assert counts[(1, "links")] == 4 and counts[(1, "deduped")] == 3 and counts[(1, "new")] == 3
     assert counts[(3, "new")] == 0
 

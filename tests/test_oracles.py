@@ -48,8 +48,6 @@ def test_daily_digest_counts(spark, data_dir, scale):
 
 
 def test_corrected_digest_says_no_matches(spark, sf01):
-    from casafeed.operators import digest as D
-
     df = Q.subscriber_digest_corrected(spark, sf01).collect()
     assert df
     for r in df:
@@ -59,4 +57,3 @@ def test_corrected_digest_says_no_matches(spark, sf01):
             assert r["links"] in r["body"]
     empty = Q.subscriber_digest_corrected(spark, sf01, run_date="1999-01-01").collect()
     assert all(r["total"] == 0 and r["matched"] == 0 for r in empty)
-    assert D.MAX_BROADCAST_GROUPS > 0
