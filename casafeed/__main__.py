@@ -33,6 +33,7 @@ def main(argv=None) -> None:
             s.add_argument("--digest", required=True, help="digest table path")
         if name == "ingest":
             s.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+            s.add_argument("--last-day-complete", action="store_true", help="load the latest landing day too: all its files have arrived")
             s.add_argument("--log", help="batch log table path (default: beside history)")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"casafeed-{a.command}").getOrCreate()
@@ -60,7 +61,8 @@ def main(argv=None) -> None:
 
         log = a.log or a.history.rstrip("/") + "_ingest_log"
         paths = IngestPaths(a.history, log, rejects, a.checkpoint, a.digest)
-        run_ingest(spark, a.tables, "detail_pages*", tables.crawl_runs, paths, prefs=tables.alert_prefs)
+        run_ingest(spark, a.tables, "detail_pages*", tables.crawl_runs, paths, prefs=tables.alert_prefs,
+                   last_day_complete=a.last_day_complete)
 
 
 if __name__ == "__main__":
