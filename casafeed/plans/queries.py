@@ -22,8 +22,9 @@ from casafeed.operators.dedupe import dedupe_first, dropped_duplicates
 from casafeed.operators.known import known_ids, new_listings, tag_known
 from casafeed.operators.sampling import sample_n
 from casafeed.plans import load as LD
+from casafeed.plans import market as M
 from casafeed.plans.crawl import Crawl, clean_only
-from casafeed.schemas import CLEAN_COLUMNS
+from casafeed.schemas import CLEAN_COLUMNS, REJECT_SCHEMA
 from casafeed.session import scratch_path
 from casafeed.sources import history as H
 from casafeed.sources import pages as P
@@ -349,7 +350,10 @@ def checked_append(spark, folder):
 
 
 def load_rejects(spark, folder):
-    return LD.quarantine_rejects(_crawl(spark, folder))
+    """Rejected pages and links, as written to the rejects table."""
+    path = scratch_path(spark, "rejects")
+    sinks.write_rejects(LD.quarantine_rejects(_crawl(spark, folder)), path)
+    return sinks.read_rejects(spark, path).select(*REJECT_SCHEMA.names)
 
 
 def load_stage_counts(spark, folder):
@@ -380,3 +384,22 @@ def new_matching_listings(spark, folder):
         "listing_id", "listing_url", "dorms_qty", "baths_qty", "area_built", "price_amt", "price_amt_units"
     )
 
+
+# market views -------------------------------------------------------------------
+def newly_loaded(spark, folder):
+    """The clean rows that a load of every run appends to history."""
+    c = _crawl(spark, folder).pin()
+    return clean_only(c.appended(c.t.listing_history))
+
+
+def loaded_history(spark, folder):
+    """History together with the rows that a load of every run appends to it."""
+    return H.read_history(spark, table_path(folder, "listing_history")).unionByName(newly_loaded(spark, folder))
+
+
+def rents_by_zone(spark, folder):
+    return M.zone_rent_summary(loaded_history(spark, folder))
+
+
+def rents_against_comparables(spark, folder):
+    return M.rent_against_comparables(newly_loaded(spark, folder))
