@@ -87,9 +87,14 @@ def link_list(history: DataFrame, minimums=None, by="process_dt") -> DataFrame:
     return rows.groupBy(by).agg(joined_links(hits).alias("links"))
 
 
-def _criterion(row_col: str, pref_col: str) -> Column:
-    pref = F.col(pref_col)
-    return pref.isNull() | F.coalesce(F.col(row_col) >= pref, F.lit(False))
+def criterion(value: Column, minimum: Column) -> Column:
+    """Whether a value meets a minimum; without a minimum all do, NULL meets none."""
+    return minimum.isNull() | F.coalesce(value >= minimum, F.lit(False))
+
+
+def criteria_side(criteria: DataFrame) -> DataFrame:
+    """Distinct criteria as one side of a join: broadcast when counted to be few."""
+    return F.broadcast(criteria) if criteria.count() <= MAX_BROADCAST_CRITERIA else criteria
 
 
 def subscriber_digests(batch: DataFrame, groups: DataFrame, prefs: DataFrame, by: str) -> DataFrame:
@@ -104,12 +109,10 @@ def subscriber_digests(batch: DataFrame, groups: DataFrame, prefs: DataFrame, by
     the results are then joined back to every subscriber on the criteria.
     """
     crit_cols = [p for _, p in CRITERIA]
-    criteria = prefs.select(*crit_cols).distinct()
-    n_criteria = criteria.count()
-    right = F.broadcast(criteria) if n_criteria <= MAX_BROADCAST_CRITERIA else criteria
+    right = criteria_side(prefs.select(*crit_cols).distinct())
     cond = None
     for row_col, pref_col in CRITERIA:
-        c = _criterion(row_col, pref_col)
+        c = criterion(F.col(row_col), F.col(pref_col))
         cond = c if cond is None else cond & c
     pairs = batch.join(right, cond, "inner")
     matched = pairs.groupBy(by, *crit_cols).agg(

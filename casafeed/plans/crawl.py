@@ -137,6 +137,19 @@ def replay(deduped: DataFrame, known: DataFrame | None, order: Column | None = N
     return rows
 
 
+def checked_replay(deduped: DataFrame, known: DataFrame, reasons: Column) -> DataFrame:
+    """The rows that a run-by-run load tries to append when it checks each row last.
+
+    reasons is empty for the rows that are appended. A refused row does not
+    make its id known, so later runs try the id again: an id is tried up to
+    the first run with an accepted row, whose refused rows are tried as well.
+    """
+    tried = deduped.withColumns({"_order": run_order(), "reasons": reasons})
+    firsts = tried.where(F.size("reasons") == 0).groupBy("listing_id").agg(F.min("_order").alias("_first"))
+    rows = tried.join(firsts, "listing_id", "left").where(F.col("_first").isNull() | (F.col("_order") <= F.col("_first")))
+    return rows.drop("_order", "_first").join(known, "listing_id", "left_anti")
+
+
 def clean_only(rows: DataFrame) -> DataFrame:
     """The 37 clean columns in their fixed order."""
     return rows.select(*CLEAN_COLUMNS)

@@ -20,8 +20,8 @@ from casafeed.operators import detail as D
 from casafeed.operators.clean import area_columns, count_value, price_columns
 from casafeed.operators.dedupe import dedupe_first
 from casafeed.operators.digest import meets
-from casafeed.operators.known import known_among
-from casafeed.plans.crawl import Crawl, clean_only, run_order
+from casafeed.operators.known import known_among, known_ids
+from casafeed.plans.crawl import Crawl, checked_replay, clean_only, run_order
 from casafeed.schemas import CLEAN_SCHEMA
 from casafeed.session import materialize, spread
 from casafeed.sources import pages as P
@@ -158,6 +158,32 @@ def load_listings_job(crawl: Crawl, history_path: str, rejects_path: str, counts
     return LoadResult(appended, sinks.read_rejects(spark, rejects_path), spark.read.parquet(counts_path))
 
 
+#: What the table of refused rows holds.
+REFUSED_SCHEMA = "fetch_id long, process_dt date, listing_id string, listing_url string, reasons array<string>, run_id long"
+
+
+def load_checked_job(crawl: Crawl, limits: DataFrame, history_path: str, refused_path: str,
+                     seed_history: DataFrame | None = None) -> DataFrame:
+    """Replay every run, appending only rows that the target table takes; returns the refused ones.
+
+    Rows are checked after deduplication and the removal of known ids, against
+    the checks of every load and the target's limits. Refused rows are written
+    by run with their reasons, so a repeated load replaces them.
+    """
+    spark = crawl.t.spark
+    history = read_history(spark, history_path)
+    if seed_history is not None:
+        history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
+    sinks.check_types(clean_only(crawl.deduped), history_path)
+    why = sinks.reasons(sinks.load_checks() + sinks.limit_checks(limits))
+    tried = materialize(checked_replay(materialize(crawl.deduped), known_ids(history), why))
+    accepted = clean_only(tried.where(F.size("reasons") == 0))
+    sinks.for_write(accepted).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
+    names = ("fetch_id", "process_dt", "listing_id", "listing_url", "reasons", "run_id")
+    sinks.replace_partitions(tried.where(F.size("reasons") > 0).select(*names), refused_path, "run_id")
+    return spark.read.schema(REFUSED_SCHEMA).parquet(refused_path)
+
+
 def stage_counts_from(crawl: Crawl, loaded: DataFrame) -> DataFrame:
     """stage_counts with the 'new' stage counted in the history that the runs were loaded into.
 

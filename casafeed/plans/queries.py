@@ -18,11 +18,14 @@ from casafeed.operators import detail as D
 from casafeed.operators import digest as G
 from casafeed.operators import features as FT
 from casafeed.operators import links as L
+from casafeed.operators import sightings as SG
+from casafeed.operators import subscribers as SB
 from casafeed.operators.dedupe import dedupe_first, dropped_duplicates
 from casafeed.operators.known import known_ids, new_listings, tag_known
 from casafeed.operators.sampling import sample_n
 from casafeed.plans import load as LD
 from casafeed.plans import market as M
+from casafeed.plans import site as ST
 from casafeed.plans.crawl import Crawl, clean_only
 from casafeed.schemas import CLEAN_COLUMNS, REJECT_SCHEMA
 from casafeed.session import scratch_path
@@ -59,6 +62,14 @@ def fetch_status(spark, folder):
     return P.ok_pages(t.index_pages, t.detail_pages)
 
 
+def site_crawl(spark, folder):
+    """A crawl of every run, with the stored fetches in place of the site."""
+    t = Tables(spark, folder)
+    frontier = P.page_urls(t.crawl_runs, t.index_pages.select("search_id"))
+    index, details = ST.stored_site(t.index_pages, "page_fetch_id"), ST.stored_site(t.detail_pages, "fetch_id")
+    return ST.crawl_site(frontier, index, details, scratch_path(spark, "crawl"))
+
+
 # index extraction ------------------------------------------------------------
 def item_elements(spark, folder):
     return L.select_elements(_crawl(spark, folder).items)
@@ -302,6 +313,11 @@ def digest_history(spark, folder):
     return G.digest_backfill(t.listing_history, t.alert_prefs)
 
 
+def advice(spark, folder):
+    t = Tables(spark, folder)
+    return SB.preference_advice(t.listing_history, t.alert_prefs)
+
+
 def rendered_digest(spark, folder):
     t = Tables(spark, folder)
     return G.daily_digest(t.listing_history, t.alert_prefs).select("pref_id", "body")
@@ -356,6 +372,14 @@ def load_rejects(spark, folder):
     return sinks.read_rejects(spark, path).select(*REJECT_SCHEMA.names)
 
 
+def refused_rows(spark, folder):
+    """Rows that the target table refuses when every run is loaded, with the reasons."""
+    c = _crawl(spark, folder)
+    refused = LD.load_checked_job(c, c.t.target_limits, scratch_path(spark, "history"), scratch_path(spark, "refused"),
+                                  seed_history=H.read_history(spark, table_path(folder, "listing_history")))
+    return refused.select("fetch_id", "run_id", "process_dt", "listing_id", "listing_url", "reasons")
+
+
 def load_stage_counts(spark, folder):
     c = _crawl(spark, folder).pin()
     return LD.stage_counts(c, c.t.listing_history)
@@ -385,6 +409,11 @@ def new_matching_listings(spark, folder):
     )
 
 
+def publication_windows(spark, folder):
+    c = _crawl(spark, folder)
+    return SG.publication_windows(c.links, c.t.index_pages, c.t.crawl_runs, c.t.listing_history)
+
+
 # market views -------------------------------------------------------------------
 def newly_loaded(spark, folder):
     """The clean rows that a load of every run appends to history."""

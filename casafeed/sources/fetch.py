@@ -17,7 +17,6 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Transport = Callable[[str], tuple]
@@ -47,6 +46,10 @@ FETCH_FIELDS = [
 ]
 
 
+#: Pages that a task holds before it hands them on.
+GROUP = 16
+
+
 def fetch_snapshots(urls: DataFrame, transport: Transport, partitions: int, url_col: str = "url") -> DataFrame:
     """Every row of urls with fetched_at, status, html and error of one request.
 
@@ -59,7 +62,7 @@ def fetch_snapshots(urls: DataFrame, transport: Transport, partitions: int, url_
     names = urls.columns
 
     def run(batches):
-        for batch in batches:
+        for batch in (part.slice(i, GROUP) for part in batches for i in range(0, part.num_rows, GROUP)):
             targets = batch.column(url_col).to_pylist()
             stamps, statuses, bodies, errors = [], [], [], []
             for url in targets:
@@ -79,10 +82,5 @@ def fetch_snapshots(urls: DataFrame, transport: Transport, partitions: int, url_
     return urls.repartition(partitions).mapInArrow(run, out_schema)
 
 
-def detail_requests(links: DataFrame) -> DataFrame:
-    """The detail page requests of extracted links: one per run and link position."""
-    return links.select("run_id", "search_id", "page_no", "card_pos", "url", F.col("seq"))
-
-
 # Ship this module to Python workers with the functions that use it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

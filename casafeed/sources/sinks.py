@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from casafeed import profile
-from casafeed.schemas import NON_NEGATIVE_COLUMNS, REJECT_SCHEMA, REQUIRED_COLUMNS
+from casafeed.schemas import CLEAN_SCHEMA, NON_NEGATIVE_COLUMNS, REJECT_SCHEMA, REQUIRED_COLUMNS
 from casafeed.session import materialize
 
 PARTITION_COLUMN = "process_dt"
@@ -44,26 +44,58 @@ def append_rows(rows: DataFrame, path: str, partition: str = PARTITION_COLUMN) -
 
 
 def load_checks(limits=None) -> list[tuple[str, Column]]:
-    """(reason, failed condition) of every check a row must pass to be loaded."""
+    """(reason, failed condition) of every check a row must pass to be loaded.
+
+    A reason names the column and what it breaks: required, max_chars,
+    min_value or max_value.
+    """
     limits = limits or {
         "title_address": profile.TITLE_LIMIT,
         "title_desc_short": profile.TITLE_LIMIT,
         "description_content": profile.DESCRIPTION_LIMIT,
     }
-    checks = [(f"{c} is null", F.col(c).isNull()) for c in REQUIRED_COLUMNS]
-    checks += [(f"{c} longer than {n}", F.char_length(c) > n) for c, n in limits.items()]
-    checks += [(f"{c} is negative", F.col(c) < 0) for c in NON_NEGATIVE_COLUMNS]
+    checks = [(f"{c}:required", F.col(c).isNull()) for c in REQUIRED_COLUMNS]
+    checks += [(f"{c}:max_chars", F.char_length(c) > n) for c, n in limits.items()]
+    checks += [(f"{c}:min_value", F.col(c) < 0) for c in NON_NEGATIVE_COLUMNS]
+    return checks
+
+
+def limit_checks(limits: DataFrame) -> list[tuple[str, Column]]:
+    """The checks that a table of limits asks for, in the form of load_checks.
+
+    limits holds column_name, required, max_chars, min_value and max_value. The
+    strictest limit of a column holds; names that are no clean column are
+    ignored, so at most one row per clean column is collected. Lengths are
+    checked on text and values on numbers; NULL fails only what is required.
+    """
+    strictest = limits.where(F.col("column_name").isin(*CLEAN_SCHEMA.names)).groupBy("column_name").agg(
+        F.max("required").alias("required"), F.min("max_chars").alias("max_chars"),
+        F.max("min_value").alias("min_value"), F.min("max_value").alias("max_value"),
+    )
+    checks = []
+    for r in strictest.collect():
+        name, c = r["column_name"], F.col(r["column_name"])
+        kind = CLEAN_SCHEMA[name].dataType
+        if r["required"]:
+            checks.append((f"{name}:required", c.isNull()))
+        if r["max_chars"] is not None and isinstance(kind, T.StringType):
+            checks.append((f"{name}:max_chars", F.char_length(c) > r["max_chars"]))
+        if r["min_value"] is not None and isinstance(kind, T.NumericType):
+            checks.append((f"{name}:min_value", c < r["min_value"]))
+        if r["max_value"] is not None and isinstance(kind, T.NumericType):
+            checks.append((f"{name}:max_value", c > r["max_value"]))
     return checks
 
 
-def reasons(limits=None) -> Column:
-    """The failed checks of a row, empty when it can be loaded."""
-    return F.array_compact(F.array(*[F.when(F.coalesce(failed, F.lit(False)), F.lit(r)) for r, failed in load_checks(limits)]))
+def reasons(checks: list[tuple[str, Column]]) -> Column:
+    """The distinct reasons of the checks that a row fails, in order; empty when it can be loaded."""
+    failed = F.array(*[F.when(F.coalesce(fails, F.lit(False)), F.lit(reason)) for reason, fails in checks])
+    return F.array_sort(F.array_distinct(F.array_compact(failed)))
 
 
 def split_loadable(rows: DataFrame, limits=None) -> DataFrame:
     """rows plus reasons (array) and loaded (no reason)."""
-    r = reasons(limits)
+    r = reasons(load_checks(limits))
     return rows.withColumn("reasons", r).withColumn("loaded", F.size("reasons") == 0)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("crawl_runs", "alert_prefs", "index_pages", "detail_pages", "listing_history")
+TABLES = ("crawl_runs", "alert_prefs", "index_pages", "detail_pages", "listing_history", "target_limits")
 
 
 def table_path(folder: str, name: str) -> str:

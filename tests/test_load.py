@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from casafeed import profile
 from casafeed.operators.dedupe import dedupe_first, dropped_duplicates
 from casafeed.operators.known import known_ids
 from casafeed.plans import load as LD
+from casafeed.plans import queries as Q
 from casafeed.plans.crawl import Crawl
-from casafeed.schemas import CLEAN_SCHEMA
+from casafeed.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, NON_NEGATIVE_COLUMNS, REQUIRED_COLUMNS
 from casafeed.sources import sinks
 from casafeed.sources.tables import Tables
 from tests.helpers import DETAIL_SCHEMA, INDEX_SCHEMA, RUNS_SCHEMA, card, detail_html, index_html
@@ -237,3 +239,37 @@ def test_repeated_load_changes_nothing(spark, sf01, scratch):
     with pytest.raises(sinks.ColumnTypeError):
         load("corrected")
     assert spark.read.parquet(paths[0]).count() == len(first[0])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refused_rows_match_a_run_by_run_load(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    t = Tables(spark, folder)
+    limits = [r for r in t.target_limits.collect() if r.column_name in CLEAN_COLUMNS]
+
+    def refusals(row):
+        out = {f"{c}:required" for c in REQUIRED_COLUMNS if row[c] is None}
+        out |= {f"{c}:min_value" for c in NON_NEGATIVE_COLUMNS if row[c] is not None and row[c] < 0}
+        for lim in limits:
+            v = row[lim.column_name]
+            number = isinstance(v, int) and not isinstance(v, bool)
+            failed = {
+                "required": lim.required and v is None,
+                "max_chars": isinstance(v, str) and lim.max_chars is not None and len(v) > lim.max_chars,
+                "min_value": number and lim.min_value is not None and v < lim.min_value,
+                "max_value": number and lim.max_value is not None and v > lim.max_value,
+            }
+            out |= {f"{lim.column_name}:{check}" for check, fails in failed.items() if fails}
+        return sorted(out)
+
+    known = {str(r.listing_id) for r in t.listing_history.select("listing_id").collect()}
+    runs = defaultdict(list)
+    for r in Crawl(t).deduped.collect():
+        runs[r.started_at, r.run_id].append(r)
+    want = {}
+    for _, rows in sorted(runs.items()):
+        tried = [(r, refusals(r)) for r in rows if r.listing_id not in known]
+        want |= {r.fetch_id: (r.run_id, r.process_dt, r.listing_id, r.listing_url, why) for r, why in tried if why}
+        known |= {r.listing_id for r, why in tried if not why}
+    assert want
+    assert {r[0]: r[1:] for r in Q.refused_rows(spark, folder).collect()} == want

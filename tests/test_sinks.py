@@ -49,6 +49,6 @@ def test_bad_rows_are_quarantined_one_by_one(spark, sf01, scratch):
     out = sinks.append_with_rejects(rows.select(*CLEAN_SCHEMA.names), path, rejects).collect()
     assert sum(r["loaded"] for r in out) == 4
     reasons = sorted(r for row in out if not row["loaded"] for r in row["reasons"])
-    assert reasons == ["listing_url is null", "price_amt is negative", "title_address longer than 150"]
+    assert reasons == ["listing_url:required", "price_amt:min_value", "title_address:max_chars"]
     assert spark.read.parquet(path).count() == 4
     assert spark.read.parquet(rejects).count() == 3
