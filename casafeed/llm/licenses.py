@@ -1,9 +1,9 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed against templates.
 
-A paragraph, or a piece of a long one, is a bag of hashed one- to three-word sequences. Logistic regression gives each
-licence family and "none" a score. The model learns from the templates below, set in paragraphs of the corpus, and
-from paragraphs without a notice. On others of these, a threshold is set below which a piece counts as unknown. A
-family stands only if the piece also holds most of one of its templates.
+A paragraph ends at a line without words, so a notice may run over several lines. A paragraph, or a piece of a long one,
+is a bag of hashed one- to three-word sequences. Logistic regression gives each licence family and "none" a score. The model learns from the templates below, set in paragraphs of the corpus, and
+from paragraphs without a notice. On others with a notice, a threshold is set that nearly all of them pass; pieces below
+it are not looked at further. A family stands only if the piece also holds most of one of its templates.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ PIECE = 40
 SAMPLE = 600
 #: Share of a template's word pairs that a piece must hold.
 CONFIRMED = 0.75
-#: Of pieces without a notice, the share that may pass the classifier.
-FALSE = 1e-4
+#: Of pieces with a notice, the share that the classifier may miss.
+MISSED = 1e-3
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[48:58] = _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
@@ -54,7 +54,8 @@ def pieces(texts: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray, np.ndarray
     """Words of all texts; first word, end and text of each piece of a paragraph."""
     words = W.find_words(texts, lower=True, breaks=BREAKS)
     lines = np.searchsorted(words.starts, np.flatnonzero(words.data == 10))
-    edges = np.unique(np.concatenate([words.bounds, lines]))
+    blank = lines[1:][lines[1:] == lines[:-1]]  # two line ends before the same word
+    edges = np.unique(np.concatenate([words.bounds, blank]))
     start, length = edges[:-1], np.diff(edges)
     counts = np.maximum(-(-(length - PIECE) // (PIECE // 2)), 0) + 1
     nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -108,20 +109,32 @@ def held(text: bytes, family: str) -> float:
     return max(len(own & t) / len(t) for t in TEMPLATE_PAIRS[family])
 
 
+def _plain(text: str) -> Iterator[list[str]]:
+    """Words of the pieces of a text that hold no notice."""
+    words, first, end, _ = pieces(pa.array([text]))
+    for a, b in zip(first, end, strict=True):
+        if b > a:
+            piece = words.data[words.starts[a] : words.ends[b - 1]].tobytes()
+            if all(held(piece, f) < 0.5 for f in FAMILIES):
+                yield [w.decode() for w in _WORD.findall(piece)]
+
+
 def train(texts: list[str]) -> Model:
-    """Train on the paragraphs of some texts, half of them plain and half with a notice put in."""
+    """Train on pieces of some texts, half of them plain and half with a notice put in."""
     random = np.random.default_rng(12)
-    lines = [line for t in texts for line in t.split("\n") if line.strip()]
-    plain = [line for line in lines if all(held(line.encode(), f) < 0.5 for f in FAMILIES)] or ["no notice here"]
+    plain = [piece for t in texts for piece in _plain(t)] or [["no", "notice", "here"]]
     plain = [plain[i] for i in random.permutation(len(plain))]
-    rows, labels = plain[: 3000], [0] * len(plain[:3000])
-    for i in range(3000):
+    rows, labels = [" ".join(words) for words in plain[:3000]], [0] * len(plain[:3000])
+    noticed = []
+    for i in range(6000):
         family = i % len(FAMILIES)
-        words = plain[random.integers(len(plain))].split()[: random.integers(0, PIECE // 2)]
         notice = TEMPLATES[FAMILIES[family]][random.integers(len(TEMPLATES[FAMILIES[family]]))]
+        room = PIECE - len(_WORD.findall(notice.encode()))
+        words = plain[random.integers(len(plain))][: random.integers(0, room + 1)]
         place = random.integers(0, len(words) + 1)
-        rows.append(" ".join([*words[:place], notice, *words[place:]]))
-        labels.append(family + 1)
+        noticed.append(" ".join([*words[:place], notice, *words[place:]]))
+    rows += noticed[:3000]
+    labels += [i % len(FAMILIES) + 1 for i in range(3000)]
     words, first, end, owner = pieces(pa.array(rows))
     buckets, starts = bags(words, first, end)
     labels = np.array(labels)[owner]
@@ -138,9 +151,8 @@ def train(texts: list[str]) -> Model:
         model.weights -= 0.5 * slope / np.sqrt(speed)
         model.weights[-1] = 0
         model.bias -= error.sum(0)
-    words, first, end, _ = pieces(pa.array(plain[3000:] or plain))
-    known = 1 - model.chances(*bags(words, first, end))[:, 0]
-    model.threshold = max(0.5, float(np.quantile(known, 1 - FALSE))) if len(known) else 0.5
+    words, first, end, _ = pieces(pa.array(noticed[3000:]))
+    model.threshold = min(0.5, float(np.quantile(1 - model.chances(*bags(words, first, end))[:, 0], MISSED)))
     return model
 
 

@@ -31,6 +31,17 @@ def test_families_and_unknown():
     assert [list(f) for f in L.notices(pa.array([long, "the license of the driver was under the seat", None, "", "\n\n"]), model)] == [["mit"], [], [], [], []]
 
 
+PLAIN = ["Some words of a plain text that goes on.\nAnother line with other words, and more of them."] * 5
+
+
+def test_wrapped_notices():
+    gpl = "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or"
+    mpl = " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this"
+    code = "\nprint each of the names in the list\n" * 9
+    texts = [gpl, mpl, code + gpl + code, code + mpl + code, code + "Released under the MIT License" + code]
+    assert [list(f) for f in L.notices(pa.array(texts), L.train(PLAIN))] == [["gpl"], ["mpl-2.0"], ["gpl"], ["mpl-2.0"], ["mit"]]
+
+
 def test_odd_table(spark, odd):
     assert L.document_licenses(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
     empty = spark.createDataFrame([], "doc_id long, text string, licenses int")
