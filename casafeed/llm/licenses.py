@@ -3,7 +3,8 @@
 A paragraph ends at a line without words, so a notice may run over several lines. A paragraph, or a piece of a long one,
 is a bag of hashed one- to three-word sequences. Logistic regression gives each licence family and "none" a score. The model learns from the templates below, set in paragraphs of the corpus, and
 from paragraphs without a notice. On others with a notice, a threshold is set that nearly all of them pass; pieces below
-it are not looked at further. A family stands only if the piece also holds most of one of its templates.
+it are not looked at further. Of the others, every family stands of which the piece holds most of a template, so a text
+under two licences has both.
 """
 
 from __future__ import annotations
@@ -103,10 +104,28 @@ def _pairs(text: bytes) -> set[tuple[bytes, bytes]]:
 TEMPLATE_PAIRS = {family: [_pairs(t.encode()) for t in templates] for family, templates in TEMPLATES.items()}
 
 
-def held(text: bytes, family: str) -> float:
-    """Largest share of a template of the family that a piece holds."""
+def _own(family: str, template: set[tuple[bytes, bytes]]) -> set[tuple[bytes, bytes]]:
+    """Word pairs of a template that no other family has; they tell CC BY from CC BY-NC, and GPL from LGPL."""
+    return template.difference(*(t for f, templates in TEMPLATE_PAIRS.items() if f != family for t in templates))
+
+
+OWN_PAIRS = {family: [_own(family, t) for t in templates] for family, templates in TEMPLATE_PAIRS.items()}
+
+
+def held(text: bytes) -> float:
+    """Largest share of any template that a piece holds."""
     own = _pairs(text)
-    return max(len(own & t) / len(t) for t in TEMPLATE_PAIRS[family])
+    return max(len(own & t) / len(t) for templates in TEMPLATE_PAIRS.values() for t in templates)
+
+
+def confirmed(text: bytes) -> list[str]:
+    """Families of which a piece holds most of a template, and more than half of what only that family has."""
+    pairs = _pairs(text)
+
+    def stands(template: set[tuple[bytes, bytes]], own: set[tuple[bytes, bytes]]) -> bool:
+        return len(pairs & template) >= CONFIRMED * len(template) and 2 * len(pairs & own) > len(own)
+
+    return [f for f in FAMILIES if any(map(stands, TEMPLATE_PAIRS[f], OWN_PAIRS[f]))]
 
 
 def _plain(text: str) -> Iterator[list[str]]:
@@ -115,7 +134,7 @@ def _plain(text: str) -> Iterator[list[str]]:
     for a, b in zip(first, end, strict=True):
         if b > a:
             piece = words.data[words.starts[a] : words.ends[b - 1]].tobytes()
-            if all(held(piece, f) < 0.5 for f in FAMILIES):
+            if held(piece) < 0.5:
                 yield [w.decode() for w in _WORD.findall(piece)]
 
 
@@ -163,9 +182,8 @@ def notices(texts: pa.Array, model: Model) -> list[dict[str, int]]:
     out: list[dict[str, int]] = [{} for _ in texts]
     for i in np.flatnonzero(1 - chances[:, 0] > model.threshold) if len(chances) else ():
         if end[i] > first[i]:
-            family = FAMILIES[chances[i, 1:].argmax()]
             piece = words.data[words.starts[first[i]] : words.ends[end[i] - 1]].tobytes()
-            if held(piece, family) >= CONFIRMED:
+            for family in confirmed(piece):
                 out[owner[i]].setdefault(family, int(first[i] - words.bounds[owner[i]]))
     return out
 

@@ -42,6 +42,11 @@ def test_wrapped_notices():
     assert [list(f) for f in L.notices(pa.array(texts), L.train(PLAIN))] == [["gpl"], ["mpl-2.0"], ["gpl"], ["mpl-2.0"], ["mit"]]
 
 
+def test_two_licenses_in_one_piece():
+    texts = ["Licensed under the Apache License, Version 2.0 or the MIT License", "Licensed under CC BY-NC 4.0", "Licensed under CC BY 4.0. Data: licensed under CC BY-NC 4.0"]
+    assert [sorted(f) for f in L.notices(pa.array(texts), L.train(PLAIN))] == [["apache-2.0", "mit"], ["cc-by-nc"], ["cc-by", "cc-by-nc"]]
+
+
 def test_odd_table(spark, odd):
     assert L.document_licenses(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
     empty = spark.createDataFrame([], "doc_id long, text string, licenses int")
