@@ -4,7 +4,7 @@ A paragraph ends at a line without words, so a notice may run over several lines
 is a bag of hashed one- to three-word sequences. Logistic regression gives each licence family and "none" a score. The model learns from the templates below, set in paragraphs of the corpus, and
 from paragraphs without a notice. On others with a notice, a threshold is set that nearly all of them pass; pieces below
 it are not looked at further. Of the others, every family stands of which the piece holds most of a template, so a text
-under two licences has both.
+under two licences has both. Where none stands but the words are those of a notice, the licence is "unknown".
 """
 
 from __future__ import annotations
@@ -35,6 +35,17 @@ TEMPLATES = {
     "mpl-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Licensed under the Mozilla Public License 2.0"],
 }
 FAMILIES = list(TEMPLATES)
+#: Notices of licences outside of the families, to learn from.
+OTHERS = [
+    "made available under the terms of the Eclipse Public License 2.0",
+    "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+    "Licensed under the ISC License",
+    "SPDX-License-Identifier: Zlib",
+]
+NOTICES = [*TEMPLATES.values(), OTHERS]
+UNKNOWN = "unknown"
 BUCKETS = 1 << 15
 #: Words of a piece of a long paragraph; the next piece starts halfway.
 PIECE = 40
@@ -49,6 +60,8 @@ _LETTERS = np.zeros(256, bool)
 _LETTERS[48:58] = _LETTERS[65:91] = _LETTERS[97:123] = _LETTERS[128:] = True
 BREAKS = ~_LETTERS
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+#: What notices of any licence say, in small letters with one space between words.
+_ANY_NOTICE = re.compile(rb"\b(licen[cs]ed under|(released|available|under the terms) .{0,60}\blicen[cs]e|spdx license identifier|permission .{0,60}\bthis software)\b")
 
 
 def pieces(texts: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,12 +95,12 @@ def bags(words: W.Words, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray
 
 @dataclass
 class Model:
-    weights: np.ndarray  # by bucket, and a last one of zeros; "none" first, then the families
+    weights: np.ndarray  # by bucket, and a last one of zeros; "none" first, then the families and "unknown"
     bias: np.ndarray
     threshold: float
 
     def chances(self, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Probability of none and of each family for every piece."""
+        """Probability of none, of each family and of an unknown licence for every piece."""
         if not len(starts):
             return np.zeros((0, len(self.bias)))
         sizes = np.diff(np.append(starts, len(buckets)))
@@ -128,13 +141,18 @@ def confirmed(text: bytes) -> list[str]:
     return [f for f in FAMILIES if any(map(stands, TEMPLATE_PAIRS[f], OWN_PAIRS[f]))]
 
 
+def is_notice(text: bytes) -> bool:
+    """Whether a piece has the words of a licence notice, of whatever licence."""
+    return _ANY_NOTICE.search(b" ".join(_WORD.findall(text.lower()))) is not None
+
+
 def _plain(text: str) -> Iterator[list[str]]:
     """Words of the pieces of a text that hold no notice."""
     words, first, end, _ = pieces(pa.array([text]))
     for a, b in zip(first, end, strict=True):
         if b > a:
             piece = words.data[words.starts[a] : words.ends[b - 1]].tobytes()
-            if held(piece) < 0.5:
+            if held(piece) < 0.5 and not is_notice(piece):
                 yield [w.decode() for w in _WORD.findall(piece)]
 
 
@@ -146,20 +164,20 @@ def train(texts: list[str]) -> Model:
     rows, labels = [" ".join(words) for words in plain[:3000]], [0] * len(plain[:3000])
     noticed = []
     for i in range(6000):
-        family = i % len(FAMILIES)
-        notice = TEMPLATES[FAMILIES[family]][random.integers(len(TEMPLATES[FAMILIES[family]]))]
+        usual = NOTICES[i % len(NOTICES)]
+        notice = usual[random.integers(len(usual))]
         room = PIECE - len(_WORD.findall(notice.encode()))
         words = plain[random.integers(len(plain))][: random.integers(0, room + 1)]
         place = random.integers(0, len(words) + 1)
         noticed.append(" ".join([*words[:place], notice, *words[place:]]))
     rows += noticed[:3000]
-    labels += [i % len(FAMILIES) + 1 for i in range(3000)]
+    labels += [i % len(NOTICES) + 1 for i in range(3000)]
     words, first, end, owner = pieces(pa.array(rows))
     buckets, starts = bags(words, first, end)
     labels = np.array(labels)[owner]
     sizes = np.diff(np.append(starts, len(buckets)))
     holder, values = np.repeat(np.arange(len(starts)), sizes), np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes)
-    model = Model(np.zeros((BUCKETS + 1, len(FAMILIES) + 1)), np.zeros(len(FAMILIES) + 1), 0.5)
+    model = Model(np.zeros((BUCKETS + 1, len(NOTICES) + 1)), np.zeros(len(NOTICES) + 1), 0.5)
     speed = np.full_like(model.weights, 1e-6)
     full = sizes > 0
     wanted = np.eye(len(model.bias))[labels]
@@ -176,15 +194,28 @@ def train(texts: list[str]) -> Model:
 
 
 def notices(texts: pa.Array, model: Model) -> list[dict[str, int]]:
-    """Families found in each text, and the number of the first word of each's first notice."""
+    """Families found in each text, and the number of the first word of each's first notice.
+
+    A notice that belongs to no family counts as "unknown", unless its piece overlaps one with a family.
+    """
     words, first, end, owner = pieces(texts)
     chances = model.chances(*bags(words, first, end))
     out: list[dict[str, int]] = [{} for _ in texts]
+    known, unknown = np.zeros(len(first) + 1, bool), []
     for i in np.flatnonzero(1 - chances[:, 0] > model.threshold) if len(chances) else ():
         if end[i] > first[i]:
             piece = words.data[words.starts[first[i]] : words.ends[end[i] - 1]].tobytes()
-            for family in confirmed(piece):
+            found = confirmed(piece)
+            for family in found:
                 out[owner[i]].setdefault(family, int(first[i] - words.bounds[owner[i]]))
+            known[i] = bool(found)
+            if not found and is_notice(piece):
+                unknown.append(i)
+    for i in unknown:
+        before = i > 0 and known[i - 1] and end[i - 1] > first[i]
+        after = known[i + 1] and first[i + 1] < end[i]
+        if not before and not after:
+            out[owner[i]].setdefault(UNKNOWN, int(first[i] - words.bounds[owner[i]]))
     return out
 
 
@@ -209,7 +240,7 @@ def fit_licenses(docs: DataFrame, most: int = SAMPLE) -> Model:
 def scan_licenses(docs: DataFrame, model: Model) -> DataFrame:
     """Licence families of every row of ``docs`` (doc_id, text), and where the first notice's piece starts, in words.
 
-    Texts that are null or hold no known notice have an empty list. Rows that repeat a doc_id are scanned each; other
+    A notice of any other licence gives "unknown". Texts that are null or hold no notice have an empty list. Rows that repeat a doc_id are scanned each; other
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -47,6 +47,19 @@ def test_two_licenses_in_one_piece():
     assert [sorted(f) for f in L.notices(pa.array(texts), L.train(PLAIN))] == [["apache-2.0", "mit"], ["cc-by-nc"], ["cc-by", "cc-by-nc"]]
 
 
+def test_other_licenses_are_unknown():
+    texts = [
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted",
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications",
+        "under the terms of the GNU Affero General Public License as published by\nthe Free Software Foundation",
+        "Licensed under CC BY-NC-SA 4.0",
+        "words before it " * 9 + "Licensed under the Apache License, Version 2.0" + " and words after" * 9,
+        "The film was released under another title.",
+    ]
+    assert [list(f) for f in L.notices(pa.array(texts), L.train(PLAIN))] == [["unknown"]] * 5 + [["apache-2.0"], []]
+
+
 def test_odd_table(spark, odd):
     assert L.document_licenses(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
     empty = spark.createDataFrame([], "doc_id long, text string, licenses int")
