@@ -90,6 +90,11 @@ class Model:
     weights: np.ndarray
     factors: np.ndarray
 
+    @property
+    def fitted(self) -> bool:
+        """Whether there were texts to fit on."""
+        return bool(self.factors.any())
+
     def marks(self, statistics: np.ndarray) -> np.ndarray:
         """Entries of the structure statistics, one for each."""
         bins = np.stack([np.searchsorted(e, s, "right") for e, s in zip(self.edges, statistics.T, strict=True)], 1)

@@ -27,8 +27,10 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of low quality, as the table ``labels`` marks it."""
+    """Drop documents of low quality, as the table ``labels`` marks it; if it marks none of them, all are kept."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.fitted:
+        return docs
     return with_quality(docs, model, "quality score").where(F.col("quality score") >= THRESHOLD).drop("quality score")
 
 

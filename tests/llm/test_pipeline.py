@@ -5,6 +5,13 @@ import pytest
 import corpus_pipeline as C
 
 
+def test_without_labels_all_documents_stay(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (None, "other words")], "doc_id long, text string")
+    for name, rows in {"none": [], "null": [(1, None)], "other": [(7, 1)]}.items():
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert C.keep_good(spark, docs, f"{scratch}/{name}").count() == 3
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stages(spark, data_dir, scratch, folder):
     path = f"{data_dir}/{folder}"
