@@ -34,12 +34,28 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_quality(docs, model, "quality score").where(F.col("quality score") >= THRESHOLD).drop("quality score")
 
 
+def _with_text_id(docs: DataFrame) -> DataFrame:
+    """Add an id for each text: its doc_id, or a number from 2**62 on for further texts under the same doc_id."""
+    doc, text = F.col("doc_id").cast("long"), F.xxhash64("text")
+    found = docs.where("doc_id is not null").groupBy(doc.alias("shared id")).agg(F.min(text).alias("first text"), F.max(text).alias("last text"))
+    shared = materialize(found.where("`first text` <> `last text`").select("shared id", "first text"), "shared-ids")
+    if shared.isEmpty():  # the usual case, which needs no join
+        return docs.withColumn("text id", doc)
+    own = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    joined = docs.join(shared.hint("merge"), doc == F.col("shared id"), "left")
+    return joined.withColumn("text id", F.when(text != F.col("first text"), own).otherwise(doc)).drop("shared id", "first text")
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each doc_id; rows without an id stay."""
-    found = materialize(near_duplicates(docs, Fraction(4, 5)), "duplicates")
-    kept = found.where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept row"))
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    left = docs.join(kept.hint("merge"), "doc_id", "left").where("`kept row` or doc_id is null").withColumn("nth row", nth)
+    """Keep one document of each group of near duplicates, and one of rows that repeat both doc_id and text.
+
+    Different texts under one doc_id are different documents. Rows without an id stay.
+    """
+    named = _with_text_id(docs)
+    found = materialize(near_duplicates(named.select(F.col("text id").alias("doc_id"), "text"), Fraction(4, 5)), "duplicates")
+    kept = found.where("doc_id is not null").groupBy(F.col("doc_id").alias("text id")).agg(F.max("kept").alias("kept row"))
+    nth = F.row_number().over(Window.partitionBy("text id").orderBy(F.xxhash64("text")))
+    left = named.join(kept.hint("merge"), "text id", "left").where("`kept row` or doc_id is null").withColumn("nth row", nth)
     return left.where("`nth row` = 1 or doc_id is null").select(docs.columns)
 
 

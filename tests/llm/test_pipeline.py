@@ -12,6 +12,15 @@ def test_without_labels_all_documents_stay(spark, scratch):
         assert C.keep_good(spark, docs, f"{scratch}/{name}").count() == 3
 
 
+def test_texts_under_one_id(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, one), (1, two), (1, two), (2, two + " end"), (3, three), (3, three), (None, one), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = [tuple(r) for r in C.keep_one_of_each(spark, docs, "").collect()]
+    texts = sorted(t[0] for _, t in kept if t)
+    assert texts == ["a", "a", "b", "c"] and (4, None) in kept and len(kept) == 5
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stages(spark, data_dir, scratch, folder):
     path = f"{data_dir}/{folder}"
