@@ -5,8 +5,8 @@ earlier in the same one. To compare all windows without a row for each, an *anch
 window's words alone, so equal windows choose equal anchors. Neighbouring windows mostly choose the same one; they form
 a run, and a run is one row.
 
-1. Runs are sorted by anchor and surrounding words, and neighbours are compared: a run whose surroundings occurred
-   earlier is repeated as a whole.
+1. Runs are grouped by hashes of their anchor and surrounding words: a run whose surroundings occurred earlier is
+   repeated as a whole.
 2. Where one anchor has several surroundings, a repeat may begin or end inside a run. Only there, single windows are
    compared, which extends repeats to the left and right up to the last equal word.
 

@@ -1,8 +1,8 @@
-"""Repeated passages by a sparse suffix array: only suffixes at minimiser positions are kept and sorted.
+"""Repeated passages by minimisers: only chosen positions of each text are kept and compared.
 
 Of the 26 positions at which a window of 50 words has 25 words left, the one whose 25 words have the smallest name is
-kept. Equal passages keep equal positions, about one in 13. Suffixes are sorted by what follows and surrounds them and
-compared with their neighbours; matches are then extended to the left and right.
+kept. Equal passages keep equal positions, about one in 13. ``repeats`` compares the words around them by
+hash, and single windows where a passage may begin or end.
 """
 
 from __future__ import annotations
