@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from casafeed.llm import words as W
 
@@ -53,6 +54,23 @@ def encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def library(path: str) -> Tokenizer:
+    """The same file as the tokenizers library reads it, with texts left whole."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """Ids of a text. Runs of about a million spaces are too long for the faster encoder and go to the library."""
+    try:
+        return encoding(path).encode(text, allowed_special="all")
+    except ValueError:
+        return library(path).encode(text, add_special_tokens=False).ids
+
+
 def assign(lengths: np.ndarray, size: int = LENGTH) -> np.ndarray:
     """Cut and place documents of the given lengths; rows of (document, start, length, sequence, offset)."""
     if not len(lengths):
@@ -99,13 +117,12 @@ def assign(lengths: np.ndarray, size: int = LENGTH) -> np.ndarray:
 
 def _pack(path: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(path).encode
         next_id = TaskContext.get().partitionId() << 36
         for batch in batches:
             ids = []
             for start, stop in W.chunks(batch["text"]):
                 for text in batch["text"].slice(start, stop - start).to_pylist():
-                    ids.append(np.array([*encode(text or "", allowed_special="all"), END], "<u4"))
+                    ids.append(np.array([*token_ids(text or "", path), END], "<u4"))
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             doc, start, length, sequence, offset = assign(lengths).T
             sums = [zlib.crc32(ids[d][s : s + n]) for d, s, n in zip(doc, start, length, strict=True)]

@@ -1,7 +1,8 @@
 """How far the sources of a corpus differ in the words they use, per language.
 
-1. Texts are cut into terms, and each term is marked with its document's language. One CountVectorizer then holds the
-   vocabulary of every language at once: a term counts as another one in another language.
+1. Texts are cut into terms, and each term is marked with its document's language. One CountVectorizer then finds the
+   vocabulary of every language at once: a term counts as another one in another language. It is fitted on the terms that
+   can decide whether a term is frequent enough.
 2. The vectorizer turns documents into sparse vectors of exact counts, and these are summed for each source.
 3. Sources are compared by smoothed shares of their terms, in whole numbers. The work is cut into blocks of sources and
    terms, so no task holds a whole vocabulary or all sources.
@@ -28,6 +29,8 @@ from casafeed.session import materialize
 UNIT = 1_000_000_000
 #: Sources and terms that are compared in one block.
 SOURCES, TERMS = 64, 4096
+#: Bytes of text in which frequent terms are left out once they are known to be frequent.
+PART = 1 << 24
 LARGEST = (1 << 31) - 1
 
 #: Bytes that end a term: all of ASCII but its letters.
@@ -38,18 +41,40 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Terms of each text, in lower case, each followed by a space and the document's language."""
-    for batch in batches:
-        for start, stop in W.chunks(batch["text"]):
-            part = batch.slice(start, stop - start)
-            words = W.find_words(part["text"], breaks=BREAKS)
-            ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-            letters = LOWER[words.data[~BREAKS[words.data]]]
-            terms = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(letters))
-            marked = pc.binary_join_element_wise(terms, part["lang"].cast(pa.large_string()).take(pa.array(words.owners())), pa.scalar(" ", pa.large_string()))
-            lists = pa.ListArray.from_arrays(pa.array(words.bounds, pa.int32()), marked.cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([part["lang"], part["source"], lists], ["lang", "source", "terms"])
+def _needed(terms: pa.Array, owners: np.ndarray, least: int) -> np.ndarray:
+    """Which terms of these texts can decide on a vocabulary: one of each text, in the first ``least`` texts that hold it."""
+    code = terms.dictionary_encode().indices.to_numpy()
+    order = np.argsort(code, kind="stable")
+    code, owners = code[order], owners[order]
+    new = np.ones(len(code), bool)
+    new[1:] = (code[1:] != code[:-1]) | (owners[1:] != owners[:-1])
+    order, code = order[new], code[new]
+    return np.sort(order[np.arange(len(code)) - np.searchsorted(code, code) < least])
+
+
+def _terms(least: int | None = None) -> Callable:
+    """Terms of each text, in lower case, each followed by a space and the document's language.
+
+    With ``least``, terms that ``least`` texts before it hold are left out of a text: they are known to be frequent.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in W.chunks(batch["text"], PART if least else W.CHUNK_BYTES):
+                part = batch.slice(start, stop - start)
+                words = W.find_words(part["text"], breaks=BREAKS)
+                ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
+                letters = LOWER[words.data[~BREAKS[words.data]]]
+                terms = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(letters))
+                langs, bounds = part["lang"].cast(pa.large_string()).take(pa.array(words.owners())), words.bounds
+                terms = pc.binary_join_element_wise(terms, langs, pa.scalar(" ", pa.large_string()))
+                if least:
+                    kept = _needed(terms, words.owners(), least)
+                    terms, bounds = terms.take(pa.array(kept)), np.searchsorted(kept, bounds)
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), terms.cast(pa.string()))
+                yield pa.RecordBatch.from_arrays([part["lang"], part["source"], lists], ["lang", "source", "terms"])
+
+    return run
 
 
 def _sums(places: np.ndarray) -> Callable:
@@ -124,17 +149,17 @@ def source_divergence(docs: DataFrame, least: int = 10, top: int = 10) -> DataFr
     """
     spark = docs.sparkSession
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    terms = docs.mapInArrow(_terms, "lang string, source string, terms array<string>")
+    fields = "lang string, source string, terms array<string>"
     # A vocabulary may not be empty, so a term that no text holds is put into it.
     none = spark.range(least).select(F.lit("").alias("lang"), F.lit("").alias("source"), F.array(F.lit(" ")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least, vocabSize=LARGEST).fit(terms.union(none))
+    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least, vocabSize=LARGEST).fit(docs.mapInArrow(_terms(least), fields).union(none))
     vocabulary = pd.DataFrame([name.partition(" ")[::2] for name in model.vocabulary], columns=["term", "lang"])
     real = vocabulary[vocabulary["term"] != ""]
     place = real.groupby("lang").cumcount()
     places = place.reindex(vocabulary.index, fill_value=-1).to_numpy()
     named = materialize(spark.createDataFrame(pa.Table.from_pandas(real.assign(place=place), preserve_index=False)), "terms")
 
-    vectors = model.transform(terms).select("lang", "source", F.unwrap_udt("vector").alias("vector")).select("lang", "source", "vector.indices", "vector.values")
+    vectors = model.transform(docs.mapInArrow(_terms(), fields)).select("lang", "source", F.unwrap_udt("vector").alias("vector")).select("lang", "source", "vector.indices", "vector.values")
     sums = vectors.mapInArrow(_sums(places), "lang string, source string, place long, n long")
     counts = materialize(sums.groupBy("lang", "source", "place").agg(F.sum("n").alias("n")), "counts")
 

@@ -64,6 +64,11 @@ def test_odd_texts(spark):
     check(rows, P.pack(spark.createDataFrame(rows, "doc_id long, text string"), PATH).collect())
 
 
+def test_millions_of_spaces(spark):
+    rows = [(1, "one" + " " * 3_000_000 + "two"), (2, "\n" * 3_000_000), (3, "short")]
+    check(rows, P.pack(spark.createDataFrame(rows, "doc_id long, text string"), PATH).collect())
+
+
 def test_empty_table(spark):
     assert P.pack(spark.createDataFrame([], "doc_id long, text string, length int"), PATH).count() == 0
 

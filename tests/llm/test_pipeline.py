@@ -21,6 +21,25 @@ def test_texts_under_one_id(spark):
     assert texts == ["a", "a", "b", "c"] and (4, None) in kept and len(kept) == 5
 
 
+def test_stages_leave_other_columns_alone(spark, scratch):
+    """Columns of any name keep their values, and an empty table passes through all stages."""
+    names = ["text id", "first text", "shared id", "kept row", "nth row", "Quality Score", "quality score'", "doc", "copy", "starts", "counts", "n_chars"]
+    fields = "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names)
+    texts = [" ".join(f"{w}{i}" for i in range(60)) for w in "abc"]
+    rows = [(i, texts[i % 3] + " " * (i == 4) * 2_000_000, *[f"{n} {i}" for n in names[:-1]], "0") for i in (1, 2, 3, 4, 4)] + [(None, None, *names[:-1], "0")]
+    labels = [(i, i % 2) for i in range(9)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    whole = spark.createDataFrame(rows, fields)
+    before = {tuple(r)[2:-1] for r in whole.collect()}
+    for docs in (whole, whole.limit(0)):
+        for name, stage in C.STAGES[:-1]:
+            left = stage(spark, docs, scratch)
+            assert left.columns == docs.columns, name
+            assert {tuple(r)[2:-1] for r in left.collect()} <= before, name
+            docs = left if left.count() else docs  # a stage may drop all of these few documents
+        assert (C.STAGES[-1][1](spark, docs, scratch).count() > 0) == (docs.count() > 0)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stages(spark, data_dir, scratch, folder):
     path = f"{data_dir}/{folder}"
