@@ -62,19 +62,28 @@ def runs_of(starts: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts[first], starts[np.append(cut, len(starts) - 1)], anchors[first]
 
 
-_PLACE = "place long, content long, doc long, copy long, start int, n int, later boolean"
+_PLACE = "place long, content long, doc long, copy long, start int, n int, later boolean, apart boolean"
 
 
-def _batch(place: np.ndarray, content: np.ndarray, doc: np.ndarray, copy: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Rows to compare. All but the earliest of equal rows are marked here, and spread so that no key grows hot."""
+def _batch(place: np.ndarray, content: np.ndarray, doc: np.ndarray, copy: np.ndarray, start: np.ndarray, n: np.ndarray, divide: bool = False) -> pa.RecordBatch:
+    """Rows to compare. All but the earliest of equal rows are marked here, and spread so that no key grows hot.
+
+    With ``divide``, only two contents stay at their place, which is enough to show that it has several. Further ones are
+    put apart: their place is mixed with their content, so a place that many documents share does not grow hot either.
+    """
     order = np.lexsort((start, copy, doc, content, place))
     place, content, doc, copy, start, n = (x[order] for x in (place, content, doc, copy, start, n))
     new = np.ones(len(place), bool)
     new[1:] = (place[1:] != place[:-1]) | (content[1:] != content[:-1])
     head = np.maximum.accumulate(np.where(new, np.arange(len(place)), 0))
     later = (doc != doc[head]) | (copy != copy[head]) | (start != start[head])
+    nth = np.cumsum(new)
+    same = np.concatenate([[False], place[1:] == place[:-1]])
+    contents = nth - nth[np.maximum.accumulate(np.where(same, 0, np.arange(len(place))))]
+    apart = new & (contents >= 2) & divide
+    place = np.where(apart, place ^ content, place)
     place = np.where(later, W.mix(doc.view(np.uint64) ^ start.astype(np.uint64) << np.uint64(40)), place)
-    columns = [place.view(np.int64), content.view(np.int64), doc, copy, start.astype(np.int32), n.astype(np.int32), later]
+    columns = [place.view(np.int64), content.view(np.int64), doc, copy, start.astype(np.int32), n.astype(np.int32), later, apart]
     return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), [c.split()[0] for c in _PLACE.split(", ")])
 
 
@@ -92,7 +101,7 @@ def _runs(choose: Choose, window: int) -> Callable:
                 content = W.span_names(sums, found.first, found.last + window)
                 rows.append((place, content, docs[start + owner], copies[start + owner], found.first - words.bounds[owner], found.last - found.first + 1))
             if rows:
-                yield _batch(*map(np.concatenate, zip(*rows, strict=True)))
+                yield _batch(*map(np.concatenate, zip(*rows, strict=True)), divide=True)
 
     return run
 
@@ -132,7 +141,8 @@ def repeated_windows(docs: DataFrame, window: int, choose: Choose) -> DataFrame:
     earliest = F.rank().over(Window.partitionBy("place", "content").orderBy("doc", "copy", "start"))
     same = Window.partitionBy("place")
     runs = spread(texts.select("doc", "copy", "text")).mapInArrow(_runs(choose, window), _PLACE)
-    runs = runs.withColumns({"nth": earliest, "several": F.min("content").over(same) != F.max("content").over(same)})
+    runs = runs.withColumns({"nth": earliest, "several": F.col("apart") | (F.min("content").over(same) != F.max("content").over(same))})
+    runs = runs.withColumn("place", F.when(F.col("apart"), F.col("place").bitwiseXOR(F.col("content"))).otherwise(F.col("place")))
     runs = runs.withColumn("later", F.col("later") | (F.col("nth") > 1)).where("later or several")
     runs = materialize(runs.select("place", "doc", "copy", "start", "n", "later"), "runs")
 
