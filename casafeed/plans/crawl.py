@@ -17,7 +17,7 @@ from casafeed.operators import clean as C
 from casafeed.operators import detail as D
 from casafeed.operators import links as L
 from casafeed.operators.dedupe import dedupe_first
-from casafeed.operators.known import known_ids
+from casafeed.operators.known import known_ids, tag_known
 from casafeed.schemas import CLEAN_COLUMNS, POSITION_COLUMNS
 from casafeed.session import materialize
 from casafeed.sources import pages as P
@@ -35,23 +35,23 @@ def run_order() -> Column:
 class Crawl:
     """Stages of the load over one set of snapshot tables."""
 
-    def __init__(self, tables: Tables, mode: str = "historical", base: str = profile.BASE_URL, run_id=None):
+    def __init__(self, tables: Tables, mode: str = "historical", base: str = profile.BASE_URL, run_ids: list | None = None):
         self.t = tables
         self.mode = mode
         self.base = base
-        self.run_id = run_id
+        self.run_ids = run_ids
 
     def _pages(self, table: DataFrame) -> DataFrame:
-        """Snapshots of the crawl's run, filtered at the scan.
+        """Snapshots of the crawl's runs, filtered at the scan.
 
         Parsing is opaque to the optimizer, so a filter on run_id is applied
         here, before parsing, where it reaches the Parquet reader.
         """
-        return table if self.run_id is None else table.where(F.col("run_id") == F.lit(self.run_id))
+        return table if self.run_ids is None else table.where(F.col("run_id").isin(self.run_ids))
 
-    def for_run(self, run_id) -> "Crawl":
-        """The same crawl restricted to one run."""
-        return Crawl(self.t, self.mode, self.base, run_id)
+    def for_runs(self, run_ids: list) -> "Crawl":
+        """The same crawl restricted to some runs."""
+        return Crawl(self.t, self.mode, self.base, run_ids)
 
     def pin(self) -> "Crawl":
         """Parse the pages once into the shared checkpoint folder.
@@ -97,6 +97,8 @@ class Crawl:
     @cached_property
     def linked_pages(self) -> DataFrame:
         """Chosen detail pages reached from an extracted link of the same run."""
+        if "link_urls" in self.parsed.columns:
+            return self.parsed.where("link_urls is not null")
         return self.parsed.join(self.links.select(*POSITION_COLUMNS).distinct(), list(POSITION_COLUMNS), "left_semi")
 
     @cached_property
@@ -137,17 +139,18 @@ def replay(deduped: DataFrame, known: DataFrame | None, order: Column | None = N
     return rows
 
 
-def checked_replay(deduped: DataFrame, known: DataFrame, reasons: Column) -> DataFrame:
-    """The rows that a run-by-run load tries to append when it checks each row last.
+def tag_tried(deduped: DataFrame, known: DataFrame, reasons: Column) -> DataFrame:
+    """deduped with reasons, and whether a run-by-run load that checks each row last tries to append it.
 
     reasons is empty for the rows that are appended. A refused row does not
     make its id known, so later runs try the id again: an id is tried up to
     the first run with an accepted row, whose refused rows are tried as well.
     """
-    tried = deduped.withColumns({"_order": run_order(), "reasons": reasons})
-    firsts = tried.where(F.size("reasons") == 0).groupBy("listing_id").agg(F.min("_order").alias("_first"))
-    rows = tried.join(firsts, "listing_id", "left").where(F.col("_first").isNull() | (F.col("_order") <= F.col("_first")))
-    return rows.drop("_order", "_first").join(known, "listing_id", "left_anti")
+    rows = deduped.withColumns({"_order": run_order(), "reasons": reasons})
+    firsts = rows.where(F.size("reasons") == 0).groupBy("listing_id").agg(F.min("_order").alias("_first"))
+    rows = tag_known(rows.join(firsts, "listing_id", "left"), known)
+    in_time = F.col("_first").isNull() | (F.col("_order") <= F.col("_first"))
+    return rows.withColumn("tried", in_time & ~F.col("known")).drop("_order", "_first", "known")
 
 
 def clean_only(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The jobs write: new listings are appended to the history table partitioned
 by load date, rejected pages and links go to a rejects table beside it, and
-row counts per run and stage to a counts table. All writes are staged, and a
-load is idempotent: running it again on the resulting history appends
-nothing, so a stopped load is resumed by running it again.
+row counts per run and stage to a counts table. A table of loads records which
+runs are finished: a repeated load appends nothing, and one that was stopped
+parses only the runs it did not finish.
 """
 
 from __future__ import annotations
@@ -15,18 +15,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casafeed import profile
-from casafeed.functions.time import whole_seconds
+from casafeed.functions.text import listing_id
 from casafeed.operators import detail as D
 from casafeed.operators.clean import area_columns, count_value, price_columns
 from casafeed.operators.dedupe import dedupe_first
 from casafeed.operators.digest import meets
-from casafeed.operators.known import known_among, known_ids
-from casafeed.plans.crawl import Crawl, checked_replay, clean_only, run_order
-from casafeed.schemas import CLEAN_SCHEMA
+from casafeed.operators.known import known_among
+from casafeed.plans.crawl import Crawl, clean_only, run_order, tag_tried
+from casafeed.plans.progress import COUNTS_SCHEMA, Load, StageCounts, next_load, read_counts, record
+from casafeed.schemas import CLEAN_SCHEMA, POSITION_COLUMNS
 from casafeed.session import materialize, spread
 from casafeed.sources import pages as P
 from casafeed.sources import sinks
 from casafeed.sources.history import read_history
+from casafeed.sources.tables import read_or_empty
 
 STAGES = ("links", "fetched", "extracted", "deduped", "new")
 
@@ -40,7 +42,7 @@ def latest_run_with_pages(crawl: Crawl):
 
 def run_rows(crawl: Crawl, run_id) -> DataFrame:
     """Deduplicated clean rows of one run, before the known-id check; only its pages are read."""
-    return crawl.for_run(run_id).deduped
+    return crawl.for_runs([run_id]).deduped
 
 
 def load_run_rows(crawl: Crawl, history: DataFrame, run_id=None) -> DataFrame:
@@ -134,88 +136,105 @@ class LoadResult:
     counts: DataFrame
 
 
-def load_listings_job(crawl: Crawl, history_path: str, rejects_path: str, counts_path: str,
-                      seed_history: DataFrame | None = None) -> LoadResult:
-    """Replay every run into the history table at history_path.
+#: What the table of refused rows holds.
+REFUSED_SCHEMA = "fetch_id long, run_id long, process_dt date, listing_id string, listing_url string, reasons array<string>, load_id long"
 
-    Known ids are read from the table (and seed_history, an existing history
-    kept elsewhere) before anything is appended. The appended rows are staged
-    once, appended partitioned by process_dt, and returned; rejects and
-    per-run stage counts are written beside the table.
-    """
-    spark = crawl.t.spark
-    crawl.pin()
-    history = read_history(spark, history_path)
-    if seed_history is not None:
-        history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
-    appended = crawl.appended(history)
-    sinks.check_types(clean_only(appended), history_path)
-    appended = materialize(appended)
-    sinks.for_write(clean_only(appended)).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
-    rejects = quarantine_rejects(crawl)
-    sinks.write_rejects(rejects, rejects_path)
-    sinks.replace_partitions(stage_counts_from(crawl, read_history(spark, history_path)), counts_path, "run_id")
-    return LoadResult(appended, sinks.read_rejects(spark, rejects_path), spark.read.parquet(counts_path))
 
+@dataclass
+class LoadPaths:
+    """Tables that a load writes; those not given are kept beside history."""
 
-#: What the table of refused rows holds.
-REFUSED_SCHEMA = "fetch_id long, process_dt date, listing_id string, listing_url string, reasons array<string>, run_id long"
+    history: str
+    rejects: str | None = None
+    counts: str | None = None
+    refused: str | None = None
 
+    def __post_init__(self):
+        base = self.history.rstrip("/")
+        self.loads = f"{base}_loads"
+        self.rejects = self.rejects or f"{base}_rejects"
+        self.counts = self.counts or f"{base}_stage_counts"
+        self.refused = self.refused or f"{base}_refused"
 
-def load_checked_job(crawl: Crawl, limits: DataFrame, history_path: str, refused_path: str,
-                     seed_history: DataFrame | None = None) -> DataFrame:
-    """Replay every run, appending only rows that the target table takes; returns the refused ones.
 
-    Rows are checked after deduplication and the removal of known ids, against
-    the checks of every load and the target's limits. Refused rows are written
-    by run with their reasons, so a repeated load replaces them.
+def _with_links(crawl: Crawl) -> DataFrame:
+    """Parsed pages with the URLs that the index pages of their run show at their position."""
+    links = crawl.links.groupBy(*POSITION_COLUMNS).agg(F.collect_set("url").alias("link_urls"))
+    return crawl.parsed.join(links, list(POSITION_COLUMNS), "left")
+
+
+def run_load(crawl: Crawl, load: Load, paths: LoadPaths, seed_history: DataFrame | None, limits: DataFrame | None) -> DataFrame:
+    """Load the runs of one load into history and return the new rows.
+
+    Every stage is written once, and counted as it is written. Rejects,
+    refused rows and counts come before the append: a load that was stopped
+    after it may find its own rows in history, so what it wrote then stays.
     """
     spark = crawl.t.spark
-    history = read_history(spark, history_path)
+    counts = StageCounts(list(load.pages))
+    crawl = crawl.for_runs(list(load.pages))
+    crawl.items = counts.write(crawl.items, "items", links=F.col("link_state") == "ok")
+    linked = F.array_contains("link_urls", F.col("url"))
+    crawl.parsed = counts.write(_with_links(crawl), "pages", fetched=linked, extracted=linked & (F.size(D.missing_required()) == 0))
+
+    history = read_history(spark, paths.history)
     if seed_history is not None:
         history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
-    sinks.check_types(clean_only(crawl.deduped), history_path)
-    why = sinks.reasons(sinks.load_checks() + sinks.limit_checks(limits))
-    tried = materialize(checked_replay(materialize(crawl.deduped), known_ids(history), why))
-    accepted = clean_only(tried.where(F.size("reasons") == 0))
-    sinks.for_write(accepted).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
-    names = ("fetch_id", "process_dt", "listing_id", "listing_url", "reasons", "run_id")
-    sinks.replace_partitions(tried.where(F.size("reasons") > 0).select(*names), refused_path, "run_id")
-    return spark.read.schema(REFUSED_SCHEMA).parquet(refused_path)
+    why = F.array().cast("array<string>") if limits is None else sinks.reasons(sinks.load_checks() + sinks.limit_checks(limits))
+    known = known_among(history, crawl.linked_pages.select(listing_id("url").alias("listing_id")))
+    new = F.col("tried") & (F.size("reasons") == 0)
+    rows = counts.write(tag_tried(crawl.deduped, known, why), "rows", deduped=F.lit(True), new=new)
+
+    if read_or_empty(spark, paths.counts, COUNTS_SCHEMA).where(F.col("load_id") == load.load_id).isEmpty():
+        sinks.write_rejects(quarantine_rejects(crawl), paths.rejects, load.load_id)
+        if limits is not None:
+            refused = rows.where(F.col("tried") & (F.size("reasons") > 0)).withColumn("load_id", F.lit(load.load_id).cast("long"))
+            sinks.replace_partitions(refused.select(*[c.split()[0] for c in REFUSED_SCHEMA.split(", ")]), paths.refused, "load_id")
+        counts.save(spark, paths.counts, load.load_id, STAGES)
+    rows = rows.where(new).drop("tried", "reasons")
+    sinks.for_write(clean_only(rows)).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(paths.history)
+    record(spark, paths.loads, load, done=True)
+    return rows
 
 
-def stage_counts_from(crawl: Crawl, loaded: DataFrame) -> DataFrame:
-    """stage_counts with the 'new' stage counted in the history that the runs were loaded into.
+def load_runs(crawl: Crawl, paths: LoadPaths, seed_history: DataFrame | None = None, limits: DataFrame | None = None,
+              run_id=None, at_once: int | None = None) -> DataFrame:
+    """Load every run that is not loaded yet, in start order, and return the appended rows.
 
-    A row's process_dttm is the second its run started, so the counts stay
-    right when a load is repeated and appends nothing.
+    Known ids are read from history (and seed_history, an existing history kept
+    elsewhere) before anything is appended. With limits, rows are checked last,
+    against the checks of every load and the target's limits, and refused ones
+    are kept with their reasons. ``at_once`` runs are loaded and recorded
+    together (default: all), so a load that is stopped goes on from there.
+    With run_id, only that run is loaded.
     """
-    base = stage_counts(crawl, None).where(F.col("stage") != "new")
-    runs = crawl.t.crawl_runs.select("run_id", whole_seconds("started_at").alias("process_dttm"))
-    new = loaded.groupBy("process_dttm").agg(F.count(F.lit(1)).alias("row_count")).join(runs, "process_dttm")
-    new = new.select("run_id", "row_count")
-    new = crawl.t.crawl_runs.select("run_id").join(new, "run_id", "left").select(
-        "run_id", F.lit("new").alias("stage"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
-    )
-    return base.unionByName(new)
+    sinks.check_types(clean_only(crawl.deduped), paths.history)
+    appended = crawl.t.spark.createDataFrame([], crawl.deduped.schema)
+    while (load := next_load(crawl.t, paths.loads, run_id, at_once)) is not None:
+        appended = appended.unionByName(run_load(crawl, load, paths, seed_history, limits))
+    return appended
 
 
-def load_run_job(crawl: Crawl, run_id, history_path: str, rejects_path: str,
-                 seed_history: DataFrame | None = None) -> DataFrame:
-    """Load one run: its new rows are appended to history under the run's load date."""
-    spark = crawl.t.spark
-    history = read_history(spark, history_path)
-    if seed_history is not None:
-        history = history.unionByName(seed_history.select(*CLEAN_SCHEMA.names))
-    crawl = crawl.for_run(run_id).pin()
-    sinks.check_types(clean_only(crawl.deduped), history_path)
-    candidates = sinks.stage(crawl.deduped)
-    rows = sinks.stage(clean_only(candidates.join(known_among(history, candidates), "listing_id", "left_anti")))
-    sinks.for_write(rows).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(history_path)
-    rejects = quarantine_rejects(crawl)
-    sinks.write_rejects(rejects, rejects_path)
-    return rows
+def load_listings_job(crawl: Crawl, history_path: str, rejects_path: str | None = None, counts_path: str | None = None,
+                      seed_history: DataFrame | None = None, limits: DataFrame | None = None, at_once: int | None = None) -> LoadResult:
+    """Load all runs that are not loaded yet; see load_runs. Rejects and counts are those of all loads so far."""
+    paths = LoadPaths(history_path, rejects_path, counts_path)
+    appended = load_runs(crawl, paths, seed_history, limits, at_once=at_once)
+    return LoadResult(appended, sinks.read_rejects(crawl.t.spark, paths.rejects), read_counts(crawl.t.spark, paths.counts))
+
+
+def load_checked_job(crawl: Crawl, limits: DataFrame, history_path: str, refused_path: str | None = None,
+                     seed_history: DataFrame | None = None) -> DataFrame:
+    """Load all runs, appending only rows that the target table takes; returns the refused ones of all loads so far."""
+    paths = LoadPaths(history_path, refused=refused_path)
+    load_runs(crawl, paths, seed_history, limits)
+    return read_or_empty(crawl.t.spark, paths.refused, REFUSED_SCHEMA)
+
 
+def load_run_job(crawl: Crawl, run_id, history_path: str, rejects_path: str | None = None,
+                 seed_history: DataFrame | None = None, limits: DataFrame | None = None) -> DataFrame:
+    """Load one run: its new rows are appended to history under the run's load date, and returned."""
+    return load_runs(crawl, LoadPaths(history_path, rejects_path), seed_history, limits, run_id=run_id)
 
 
 def new_matches(raw: DataFrame, known: DataFrame, minimums=None, order=("seq",)) -> DataFrame:

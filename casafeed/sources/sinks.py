@@ -115,12 +115,11 @@ def append_with_rejects(rows: DataFrame, path: str, rejects_path: str, limits=No
 def write_rejects(rejects: DataFrame, path: str, batch: int = -1) -> None:
     """Write rejected pages and links (run_id, stage, url, reasons) to the rejects table.
 
-    The table is partitioned by batch and run. Writing the rejects of a run
-    again replaces them, so a repeated load adds none twice. A load outside of
-    a stream is batch -1.
+    The table is partitioned by batch, the number of the load. Writing those of
+    a load again replaces them, so a repeated load adds none twice.
     """
     rows = rejects.select(*[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA.fields], F.lit(batch).alias("batch"))
-    replace_partitions(rows, path, "batch", "run_id")
+    replace_partitions(rows, path, "batch")
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -129,8 +128,11 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write rows in place of all partitions of the table that they fall in."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+    """Write rows in place of all partitions of the table that they fall in.
+
+    Rows are gathered by partition first; otherwise each task would write a file for every partition.
+    """
+    (rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
 
 
 class ColumnTypeError(ValueError):

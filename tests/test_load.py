@@ -13,6 +13,7 @@ from casafeed.operators.known import known_ids
 from casafeed.plans import load as LD
 from casafeed.plans import queries as Q
 from casafeed.plans.crawl import Crawl
+from casafeed.plans.progress import StageCounts
 from casafeed.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, NON_NEGATIVE_COLUMNS, REQUIRED_COLUMNS
 from casafeed.sources import sinks
 from casafeed.sources.tables import Tables
@@ -273,3 +274,91 @@ def test_refused_rows_match_a_run_by_run_load(spark, data_dir, scale):
         known |= {r.listing_id for r, why in tried if not why}
     assert want
     assert {r[0]: r[1:] for r in Q.refused_rows(spark, folder).collect()} == want
+
+
+def test_counts_of_a_load_equal_stage_counts(spark, sf01, scratch):
+    t = Tables(spark, sf01)
+    result = LD.load_listings_job(Crawl(t), os.path.join(scratch, "history"), seed_history=t.listing_history)
+    want = sorted(map(tuple, LD.stage_counts(Crawl(t), t.listing_history).collect()))
+    assert sorted(map(tuple, result.counts.collect())) == want
+    rejects = LD.quarantine_rejects(Crawl(t)).collect()
+    assert sorted(map(repr, result.rejects.drop("batch").collect())) == sorted(map(repr, rejects))
+
+
+def test_restart_parses_only_unfinished_runs(spark, scratch, monkeypatch):
+    t = write_scenario(spark, os.path.join(scratch, "in"), [*SCENARIO, (3, 1, "107", "C", "90")])
+    parsed, write = [], StageCounts.write
+
+    def counting(self, rows, name, **stages):
+        staged = write(self, rows, name, **stages)
+        if name == "pages":
+            parsed.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(StageCounts, "write", counting)
+
+    def load(folder):
+        result = LD.load_listings_job(Crawl(t), os.path.join(scratch, folder), at_once=1)
+        history = spark.read.parquet(os.path.join(scratch, folder)).select(*CLEAN_COLUMNS)
+        return [sorted(map(repr, df.collect())) for df in (history, result.rejects, result.counts)]
+
+    whole = load("whole")
+    assert parsed == [4, 4, 2]  # one load for each run
+    parsed.clear()
+    for module, name, calls in ((sinks, "write_rejects", 2), (sinks, "for_write", 1), (LD, "record", 1)):
+        real, left = getattr(module, name), [calls]
+
+        def stopping(*args, real=real, left=left, **kwargs):
+            left[0] -= 1
+            if not left[0]:
+                raise InterruptedError
+            return real(*args, **kwargs)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(module, name, stopping)
+            with pytest.raises(InterruptedError):
+                load("stopped")
+    assert parsed == [4, 4, 4, 4]  # the first run once, the second in every attempt
+    parsed.clear()
+    assert load("stopped") == whole
+    assert parsed == [4, 2]
+    parsed.clear()
+    assert load("stopped") == whole and not parsed
+
+
+def test_pages_that_arrive_later_are_loaded(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    t = write_scenario(spark, folder)
+    late = t.detail_pages.where("fetch_id = 200")
+    early = Tables(spark, folder)
+    early._cache["detail_pages"] = t.detail_pages.join(late, "fetch_id", "left_anti").select(t.detail_pages.columns)
+    path = os.path.join(scratch, "history")
+    LD.load_listings_job(Crawl(early), path)
+    again = LD.load_listings_job(Crawl(t), path)
+    loads = spark.read.parquet(f"{path}_loads").where("load_id = 1 and done").collect()
+    assert [r.run_id for r in loads] == [2]
+    assert again.appended.count() == 0  # its listing is known from the first run
+
+
+def test_repeated_checked_load_keeps_refusals(spark, sf01, scratch):
+    t = Tables(spark, sf01)
+
+    def refused():
+        rows = LD.load_checked_job(Crawl(t), t.target_limits, os.path.join(scratch, "history"), seed_history=t.listing_history)
+        return sorted(map(repr, rows.collect()))
+
+    first = refused()
+    assert first and refused() == first
+
+
+def test_one_run_equals_a_step_of_the_replay(spark, sf01, scratch):
+    t = Tables(spark, sf01)
+    crawl = Crawl(t)
+    run = LD.latest_run_with_pages(crawl)
+    known = {str(r.listing_id) for r in t.listing_history.select("listing_id").collect()}
+    want = sorted(r.listing_url for r in crawl.deduped.where(F.col("run_id") == run).collect() if r.listing_id not in known)
+    path = os.path.join(scratch, "history")
+    rows = LD.load_run_job(crawl, run, path, seed_history=t.listing_history)
+    assert sorted(r.listing_url for r in rows.collect()) == want and want
+    assert spark.read.parquet(path).count() == len(want)
+    assert LD.load_run_job(crawl, run, path, seed_history=t.listing_history).count() == 0
