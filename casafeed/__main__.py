@@ -27,6 +27,7 @@ def main(argv=None) -> None:
         s.add_argument("--rejects", help="rejects table path (default: beside history)")
         if name in ("load", "run"):
             s.add_argument("--mode", default="historical", choices=("historical", "corrected"))
+            s.add_argument("--limits", help="table of the target's limits; rows that break them are refused")
         if name == "run":
             s.add_argument("--run-id", type=int)
         if name in ("digest", "ingest"):
@@ -45,13 +46,14 @@ def main(argv=None) -> None:
     from casafeed.sources.tables import Tables
 
     tables = Tables(spark, a.tables)
+    limits = spark.read.parquet(a.limits) if getattr(a, "limits", None) else None
     if a.command == "load":
-        LD.load_listings_job(Crawl(tables, a.mode), a.history, rejects, a.history.rstrip("/") + "_stage_counts")
+        LD.load_listings_job(Crawl(tables, a.mode), a.history, rejects, limits=limits)
     elif a.command == "run":
         crawl = Crawl(tables, a.mode)
         run_id = a.run_id if a.run_id is not None else LD.latest_run_with_pages(crawl)
         if run_id is not None:
-            LD.load_run_job(crawl, run_id, a.history, rejects)
+            LD.load_run_job(crawl, run_id, a.history, rejects, limits=limits)
     elif a.command == "digest":
         from casafeed.operators.digest import daily_digest
 

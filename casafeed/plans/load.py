@@ -78,15 +78,11 @@ def stage_counts(crawl: Crawl, history: DataFrame | None) -> DataFrame:
 
 def quarantine_rejects(crawl: Crawl) -> DataFrame:
     """Every page and link the load cannot use, with its stage and reasons."""
-    index = crawl.index_fetches.where(~F.col("ok")).select(
-        "run_id", F.lit("index").alias("stage"), "url", P.failure_reason(F.col("status"), F.col("error")).alias("reasons")
-    )
+    index = P.rejected_index_pages(crawl.index_fetches)
     link = crawl.items.where(F.col("link_state") != "ok").select(
         "run_id", F.lit("link").alias("stage"), F.lit(None).cast("string").alias("url"), F.array("link_state").alias("reasons")
     )
-    failed = P.failed_detail_links(crawl._pages(crawl.t.detail_pages)).select(
-        "run_id", F.lit("detail").alias("stage"), "url", P.failure_reason(F.col("status"), F.col("error")).alias("reasons")
-    )
+    failed = P.rejected_detail_links(crawl._pages(crawl.t.detail_pages))
     required = D.rejected_pages(crawl.parsed)
     return index.unionByName(link).unionByName(failed).unionByName(required)
 
@@ -212,6 +208,8 @@ def load_runs(crawl: Crawl, paths: LoadPaths, seed_history: DataFrame | None = N
     appended = crawl.t.spark.createDataFrame([], crawl.deduped.schema)
     while (load := next_load(crawl.t, paths.loads, run_id, at_once)) is not None:
         appended = appended.unionByName(run_load(crawl, load, paths, seed_history, limits))
+        if load.last:
+            break
     return appended
 
 

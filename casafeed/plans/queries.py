@@ -28,7 +28,7 @@ from casafeed.plans import market as M
 from casafeed.plans import site as ST
 from casafeed.plans.crawl import Crawl, clean_only
 from casafeed.schemas import CLEAN_COLUMNS, REJECT_SCHEMA
-from casafeed.session import scratch_path
+from casafeed.session import materialize, scratch_path
 from casafeed.sources import history as H
 from casafeed.sources import pages as P
 from casafeed.sources import sinks
@@ -49,12 +49,23 @@ def frontier_urls(spark, folder):
     return P.page_urls(t.crawl_runs, t.index_pages.select("search_id"))
 
 
-def chosen_index_pages(spark, folder):
-    return P.fetch_pages(Tables(spark, folder).index_pages)
+def _reject(rejects: DataFrame, path: str | None) -> None:
+    """Write rejects to the table at path, or to a new one under the shared folder."""
+    sinks.write_rejects(rejects, path or scratch_path(rejects.sparkSession, "rejects"))
 
 
-def chosen_detail_pages(spark, folder):
-    return P.fetch_detail_pages(Tables(spark, folder).detail_pages)
+def chosen_index_pages(spark, folder, rejects_path=None):
+    """The chosen fetch of every index page; pages without a successful one are written to rejects too."""
+    pages = P.fetch_pages(Tables(spark, folder).index_pages)
+    _reject(P.rejected_index_pages(pages), rejects_path)
+    return pages
+
+
+def chosen_detail_pages(spark, folder, rejects_path=None):
+    """The snapshot to parse for every link; links whose fetches all failed are written to rejects."""
+    pages = Tables(spark, folder).detail_pages
+    _reject(P.rejected_detail_links(pages), rejects_path)
+    return P.fetch_detail_pages(pages)
 
 
 def fetch_status(spark, folder):
@@ -108,16 +119,23 @@ def location_texts(spark, folder):
     return D.location_text(_crawl(spark, folder).parsed)
 
 
-def required_fields(spark, folder):
-    return D.require_fields(_crawl(spark, folder).parsed)
+def _parsed_with_rejects(spark, folder, rejects_path) -> DataFrame:
+    """Parsed pages, stored so that they are parsed once; those that lack a required element are written to rejects."""
+    parsed = materialize(_crawl(spark, folder).parsed, "pages")
+    _reject(D.rejected_pages(parsed), rejects_path)
+    return parsed
+
+
+def required_fields(spark, folder, rejects_path=None):
+    return D.require_fields(_parsed_with_rejects(spark, folder, rejects_path))
 
 
 def optional_texts(spark, folder):
     return D.optional_fields(_crawl(spark, folder).parsed)
 
 
-def raw_listings(spark, folder):
-    return _crawl(spark, folder).raw
+def raw_listings(spark, folder, rejects_path=None):
+    return D.extract_listings(_parsed_with_rejects(spark, folder, rejects_path))
 
 
 def feature_pairs(spark, folder):

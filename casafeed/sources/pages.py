@@ -113,6 +113,18 @@ def failure_reason(status: Column, error: Column) -> Column:
     return F.array(text)
 
 
+def rejected_index_pages(fetches: DataFrame) -> DataFrame:
+    """Index pages of fetch_pages without a successful fetch, with the status or error of the last one."""
+    reasons = failure_reason(F.col("status"), F.col("error")).alias("reasons")
+    return fetches.where(~F.col("ok")).select("run_id", F.lit("index").alias("stage"), "url", reasons)
+
+
+def rejected_detail_links(detail_pages: DataFrame) -> DataFrame:
+    """Links that fetch_detail_pages leaves out, with the status or error of the last fetch."""
+    reasons = failure_reason(F.col("status"), F.col("error")).alias("reasons")
+    return failed_detail_links(detail_pages).select("run_id", F.lit("detail").alias("stage"), "url", reasons)
+
+
 def ok_pages(index_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Every distinct stored fetch, index and detail, with its parseable flag."""
     index = index_pages.select(
