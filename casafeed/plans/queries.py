@@ -8,7 +8,10 @@ they wrote, read back from storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casafeed import profile
 from casafeed.functions import time as TM
@@ -17,7 +20,9 @@ from casafeed.operators import clean as C
 from casafeed.operators import detail as D
 from casafeed.operators import digest as G
 from casafeed.operators import features as FT
+from casafeed.operators import gaps as GP
 from casafeed.operators import links as L
+from casafeed.operators import properties as PR
 from casafeed.operators import sightings as SG
 from casafeed.operators import subscribers as SB
 from casafeed.operators.dedupe import dedupe_first, dropped_duplicates
@@ -25,7 +30,9 @@ from casafeed.operators.known import known_ids, new_listings, tag_known
 from casafeed.operators.sampling import sample_n
 from casafeed.plans import load as LD
 from casafeed.plans import market as M
+from casafeed.plans import repair as R
 from casafeed.plans import site as ST
+from casafeed.plans import versions as V
 from casafeed.plans.crawl import Crawl, clean_only
 from casafeed.schemas import CLEAN_COLUMNS, REJECT_SCHEMA
 from casafeed.session import materialize, scratch_path
@@ -450,3 +457,37 @@ def rents_by_zone(spark, folder):
 
 def rents_against_comparables(spark, folder):
     return M.rent_against_comparables(newly_loaded(spark, folder))
+
+
+def same_properties(spark, folder):
+    """Every listing id with the property it advertises, over all crawled and loaded listings."""
+    c = _crawl(spark, folder)
+    rows = c.clean.unionByName(c.t.listing_history.withColumn("listing_id", F.col("listing_id").cast("string")), allowMissingColumns=True)
+    return PR.same_property(rows)
+
+
+# upkeep ---------------------------------------------------------------------------
+def _table_name(name: str) -> str:
+    """A name for a published table of this call."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def versions(spark, folder):
+    """Every version of every listing, from all runs."""
+    return V.update_versions(_crawl(spark, folder), _table_name("listing_versions"), scratch_path(spark, "versions"))
+
+
+def repaired_history(spark, folder):
+    """History with the prices that earlier loads misread put right, published as a new table."""
+    history = H.read_history(spark, table_path(folder, "listing_history"))
+    return R.repair_history(history, _table_name("listing_history"), scratch_path(spark, "history"))
+
+
+def misread_texts(spark, folder):
+    return R.misread_values(_crawl(spark, folder).raw)
+
+
+def gaps(spark, folder):
+    """Runs and searches that may have missed new listings."""
+    c = _crawl(spark, folder)
+    return GP.crawl_gaps(c.links, c.index_fetches, c.t.crawl_runs)
