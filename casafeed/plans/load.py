@@ -23,7 +23,7 @@ from casafeed.operators.digest import meets
 from casafeed.operators.known import known_among
 from casafeed.plans.crawl import Crawl, clean_only, run_order, tag_tried
 from casafeed.plans.progress import COUNTS_SCHEMA, Load, StageCounts, next_load, read_counts, record
-from casafeed.schemas import CLEAN_SCHEMA, POSITION_COLUMNS
+from casafeed.schemas import CLEAN_SCHEMA, DIGEST_COLUMNS, POSITION_COLUMNS
 from casafeed.session import materialize, spread
 from casafeed.sources import pages as P
 from casafeed.sources import sinks
@@ -144,6 +144,7 @@ class LoadPaths:
     rejects: str | None = None
     counts: str | None = None
     refused: str | None = None
+    accepted: str | None = None  # what digests show of the new rows, with their run; written only if given
 
     def __post_init__(self):
         base = self.history.rstrip("/")
@@ -186,6 +187,9 @@ def run_load(crawl: Crawl, load: Load, paths: LoadPaths, seed_history: DataFrame
         if limits is not None:
             refused = rows.where(F.col("tried") & (F.size("reasons") > 0)).withColumn("load_id", F.lit(load.load_id).cast("long"))
             sinks.replace_partitions(refused.select(*[c.split()[0] for c in REFUSED_SCHEMA.split(", ")]), paths.refused, "load_id")
+        if paths.accepted is not None:
+            accepted = rows.where(new).select("run_id", "started_at", "process_dt", *DIGEST_COLUMNS, F.lit(load.load_id).cast("long").alias("load_id"))
+            sinks.replace_partitions(accepted, paths.accepted, "load_id")
         counts.save(spark, paths.counts, load.load_id, STAGES)
     rows = rows.where(new).drop("tried", "reasons")
     sinks.for_write(clean_only(rows)).write.mode("append").partitionBy(sinks.PARTITION_COLUMN).parquet(paths.history)

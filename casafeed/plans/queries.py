@@ -28,8 +28,10 @@ from casafeed.operators import subscribers as SB
 from casafeed.operators.dedupe import dedupe_first, dropped_duplicates
 from casafeed.operators.known import known_ids, new_listings, tag_known
 from casafeed.operators.sampling import sample_n
+from casafeed.plans import daily as DY
 from casafeed.plans import load as LD
 from casafeed.plans import market as M
+from casafeed.plans import rents as RT
 from casafeed.plans import repair as R
 from casafeed.plans import site as ST
 from casafeed.plans import versions as V
@@ -405,6 +407,14 @@ def refused_rows(spark, folder):
     return refused.select("fetch_id", "run_id", "process_dt", "listing_id", "listing_url", "reasons")
 
 
+def daily_chain(spark, folder):
+    """Every run loaded with row checks, and the digest of every active subscriber after it."""
+    c = _crawl(spark, folder)
+    digests = DY.daily_runs(c, c.t.target_limits, c.t.alert_prefs, scratch_path(spark, "history"),
+                            seed_history=H.read_history(spark, table_path(folder, "listing_history")))
+    return digests.select("run_id", "pref_id", "email", "loaded", "refused", "total", "matched", "links")
+
+
 def load_stage_counts(spark, folder):
     c = _crawl(spark, folder).pin()
     return LD.stage_counts(c, c.t.listing_history)
@@ -455,6 +465,16 @@ def rents_by_zone(spark, folder):
     return M.zone_rent_summary(loaded_history(spark, folder))
 
 
+def rent_factors(spark, folder):
+    """What drives the rents of all loaded listings."""
+    return RT.rent_drivers(loaded_history(spark, folder))
+
+
+def estimated_rents(spark, folder):
+    """Likely rents of all loaded listings that hide their price."""
+    return RT.rent_estimates(materialize(loaded_history(spark, folder)))
+
+
 def rents_against_comparables(spark, folder):
     return M.rent_against_comparables(newly_loaded(spark, folder))
 
