@@ -28,6 +28,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
+from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import Split
 
 from casafeed.llm import words as W
@@ -58,6 +59,14 @@ def exact_word() -> regex.Pattern:
     return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--[{new}]]+|[\p{{N}}--[{new}]]|(?:[^\s\p{{L}}\p{{N}}]|[{new}])+")
 
 
+@cache
+def new_capitals() -> dict[int, str]:
+    """Small letters of the capitals that the tokenizers library knows and Python's Unicode tables do not."""
+    unknown = [c for c in map(chr, chain(range(ord(SETTLED), 0xD800), range(0xE000, 0x110000))) if unicodedata.category(c) == "Cn"]
+    small = Lowercase().normalize_str("\n".join(unknown)).split("\n")
+    return {ord(a): b for a, b in zip(unknown, small, strict=True) if a != b}
+
+
 class Vocabulary:
     """Tokens and merges of a tokenizers file with word ends."""
 
@@ -100,8 +109,9 @@ class Vocabulary:
     def _plain(text: str) -> list[str]:
         # Characters are lowered one at a time: a final capital sigma is no exception.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        word = WORD if text.isascii() or not _UNSETTLED.search(text) else exact_word()
-        return word.findall(text)
+        if text.isascii() or not _UNSETTLED.search(text):
+            return WORD.findall(text)
+        return exact_word().findall(text.translate(new_capitals()))
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word: of all adjacent pairs, the first merge of the vocabulary is made first, from the left."""

@@ -28,6 +28,16 @@ def test_equals_the_library(text):
     assert VOCABULARY.decode(got).decode() == LIBRARY.decode(want, skip_special_tokens=False)
 
 
+def test_every_character():
+    """All characters, each between two letters."""
+    every = [f"a{chr(c)}b" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(every), 20_000):
+        part = every[start : start + 20_000]
+        want = [e.ids for e in LIBRARY.encode_batch_fast(part, add_special_tokens=False)]
+        got = [ids.tolist() for ids in E.Encoder(VOCABULARY, LEXICON).encode(part)]
+        assert [hex(start + i) for i, (a, b) in enumerate(zip(got, want, strict=True)) if a != b] == []
+
+
 @given(st.dictionaries(st.binary(min_size=1, max_size=6), st.lists(st.integers(0, 9), min_size=1, max_size=4), max_size=30), st.lists(st.binary(max_size=7)))
 @settings(max_examples=300, deadline=None)
 def test_lexicon_finds_its_words_only(entries, others):
