@@ -1,11 +1,14 @@
 """The page walker on small pages, including broken markup."""
 
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 
 from casafeed import profile
-from casafeed.operators.html import walk_detail, walk_index
+from casafeed.operators.html import PageWalker, parse_detail_pages, walk_detail, walk_index
 
 FIRSTS = [
     "titlebar__address", "titlebar__title", "section-description--title", "titlebar__price",
@@ -117,3 +120,42 @@ def test_deep_pages_take_linear_time(page):
     start = time.process_time()
     walk_detail(page, ("x",), "c", "p", "g", "li")
     assert time.process_time() - start < 2
+
+
+class Pages:
+    """Stands for a table of pages; gives the function that its tasks run."""
+
+    schema = T.StructType([T.StructField("html", T.StringType())])
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def test_memory_does_not_grow_with_the_batch():
+    run = parse_detail_pages(Pages(), FIRSTS, profile.LOCATION_CLASS, "p", profile.FEATURES_CLASS, "li")
+    peaks = []
+    for n in (400, 4000):
+        page = pa.array([DETAIL.replace("Frente", f"{i} " * 1000) for i in range(n)])
+        batch = pa.RecordBatch.from_arrays([page], names=["html"])
+        del page
+        tracemalloc.start()
+        assert sum(part.num_rows for part in run(iter([batch]))) == n
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+@pytest.mark.parametrize("odd", [
+    "", "<b title='x'>", "<b title=x>", '<b title="&amp;">', "<B>", "<br/>", "<!-- a -- b -->", "<!-->", "< b", "</ b>", "<title>a<b></title>",
+    "<script>a</SCRIPT>", "<script>'</p>'</script>", "<style><!-- </style>", "<?pi?>", "<![x]>", "&lt", "<p", '<p class="a',
+])
+def test_plain_markup_reads_like_any_other(odd):
+    """Pages give the same fields whether the pattern or the tokenizer reads them."""
+    for html in (DETAIL + odd + DETAIL, odd + DETAIL, DETAIL.replace("Calle", odd + "Calle")):
+        w = PageWalker(first_classes=FIRSTS, container_class=profile.LOCATION_CLASS, child_tag="p",
+                       group_class=profile.FEATURES_CLASS, member_tag="li")
+        w._read_plain = lambda html: 0
+        w.read(html)
+        children = None if w.children is None else [b.text() for b in w.children]
+        location = None if w.container is None else w.container.text()
+        assert detail(html) == ([None if b is None else b.text() for b in w.firsts], location, children, [b.text() for b in w.members])
