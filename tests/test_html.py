@@ -3,12 +3,11 @@
 import time
 import tracemalloc
 
-import pyarrow as pa
 import pytest
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from casafeed import profile
-from casafeed.operators.html import PageWalker, parse_detail_pages, walk_detail, walk_index
+from casafeed.operators.html import DETAIL_FIELDS, PageWalker, _map_pages, parse_detail_pages, walk_detail, walk_index
 
 FIRSTS = [
     "titlebar__address", "titlebar__title", "section-description--title", "titlebar__price",
@@ -122,27 +121,36 @@ def test_deep_pages_take_linear_time(page):
     assert time.process_time() - start < 2
 
 
-class Pages:
-    """Stands for a table of pages; gives the function that its tasks run."""
-
-    schema = T.StructType([T.StructField("html", T.StringType())])
-
-    def mapInArrow(self, run, schema):
-        return run
+def peak_memory(html):
+    """Fields of a page that hold the most memory its Python process used since it read its first page."""
+    if not tracemalloc.is_tracing():
+        tracemalloc.start()
+    peak = tracemalloc.get_traced_memory()[1]
+    if html.startswith("last"):
+        tracemalloc.stop()
+    return [str(peak)], None, None, []
 
 
-def test_memory_does_not_grow_with_the_batch():
-    run = parse_detail_pages(Pages(), FIRSTS, profile.LOCATION_CLASS, "p", profile.FEATURES_CLASS, "li")
+def test_memory_does_not_grow_with_the_batch(spark):
     peaks = []
     for n in (400, 4000):
-        page = pa.array([DETAIL.replace("Frente", f"{i} " * 1000) for i in range(n)])
-        batch = pa.RecordBatch.from_arrays([page], names=["html"])
-        del page
-        tracemalloc.start()
-        assert sum(part.num_rows for part in run(iter([batch]))) == n
-        peaks.append(tracemalloc.get_traced_memory()[1])
-        tracemalloc.stop()
-    assert peaks[1] < 1.5 * peaks[0]
+        place = F.when(F.col("id") == n - 1, "last").otherwise(F.lpad(F.col("id").cast("string"), 4, "0"))
+        pages = spark.range(n, numPartitions=1).select("id", F.repeat(place, F.lit(10_000)).alias("html"))
+        parsed = _map_pages(pages, "html", DETAIL_FIELDS, peak_memory)
+        rows, peak = parsed.agg(F.count("id"), F.max(F.col("firsts")[0].cast("long"))).first()
+        assert rows == n
+        peaks.append(peak)
+    assert peaks[1] < 1.5 * peaks[0], peaks
+
+
+def test_pages_are_parsed_once_and_keep_their_columns(spark):
+    pages = spark.createDataFrame([(1, DETAIL, "a"), (2, None, "b"), (3, "<p>", None)], "id int, html string, url string")
+    parsed = parse_detail_pages(pages, FIRSTS, profile.LOCATION_CLASS, "p", profile.FEATURES_CLASS, "li")
+    assert parsed.columns == ["id", "url", "firsts", "container_text", "container_children", "members"]
+    rows = {r.id: tuple(r)[1:] for r in parsed.where("url is null or size(members) > 0 or firsts is null").collect()}
+    assert rows == {1: ("a", *detail(DETAIL)), 2: ("b", None, None, None, None), 3: (None, *detail("<p>"))}
+    plan = parsed.where("size(members) > 0")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1
 
 
 @pytest.mark.parametrize("odd", [

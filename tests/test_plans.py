@@ -45,8 +45,8 @@ def test_digest_rows_read_only_their_columns(spark, sf01):
 def test_python_runs_only_in_the_parse_pass(spark, sf01):
     t = Tables(spark, sf01)
     text = plan(Crawl(t).clean)
-    assert text.count("MapInArrow") == 1
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    assert text.count("BatchEvalPython") == 1
+    assert "MapInArrow" not in text and "ArrowEvalPython" not in text
 
 
 def test_dedupe_cuts_groups_before_the_shuffle(spark, sf01):
